@@ -20,16 +20,40 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 500_000
 
 
-def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
     """``lookup`` with a broadcast hint when it holds at most ``max_rows`` rows.
 
-    The check runs a count on the lookup alone, so callers pass either a small
-    stored table or a materialized result, never a lazy plan over the legs.
+    ``rows`` is a proven upper bound on its size (for instance the row count of
+    the registry it derives from); without one, a count runs on the lookup
+    alone, so callers pass a small stored table or a written result, never a
+    lazy plan over the legs.
     """
-    rows = lookup.limit(max_rows + 1).count()
+    if rows is None:
+        rows = lookup.limit(max_rows + 1).count()
     return F.broadcast(lookup) if rows <= max_rows else lookup
 
 
+def maybe_broadcast(lookup: DataFrame, broadcast: bool) -> DataFrame:
+    """Hint ``lookup`` for broadcast when the caller has proven its size bound."""
+    return F.broadcast(lookup) if broadcast else lookup
+
+
+def row_counts(
+    tables: dict[str, DataFrame], keys: dict[str, Sequence[str]] | None = None
+) -> dict[str, tuple[int, int | None]]:
+    """(rows, distinct keys) of several small tables from a single job over
+    their union; distinct keys only for tables named in ``keys`` (NULLs equal)."""
+    keys = keys or {}
+    union = None
+    for name, df in tables.items():
+        key = F.to_json(F.struct(*keys[name])) if name in keys else F.lit(None).cast("string")
+        part = df.select(F.lit(name).alias("t"), key.alias("k"))
+        union = part if union is None else union.unionByName(part)
+    stats = union.groupBy("t").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("k").alias("keys")).collect()
+    found = {r["t"]: (r["rows"], r["keys"] if r["t"] in keys else None) for r in stats}
+    return {name: found.get(name, (0, 0 if name in keys else None)) for name in tables}
+
+
 def distinct_codes(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
     """Distinct values of ``column`` that are neither NULL nor empty (exact text,
     no trimming or case folding)."""
@@ -40,7 +64,7 @@ def distinct_codes(df: DataFrame, column: str, alias: str | None = None) -> Data
 def existence_flags(
     df: DataFrame,
     checks: Sequence[tuple[str, DataFrame, str]],
-    max_rows: int = MAX_BROADCAST_ROWS,
+    broadcast: bool = False,
 ) -> DataFrame:
     """Add one non-NULL boolean per ``(flag, keys, fk)``: whether ``df[fk]`` equals
     a key of the one-column table ``keys``. Keys must be distinct, so the row
@@ -49,8 +73,8 @@ def existence_flags(
     for i, (flag, keys, fk) in enumerate(checks):
         key_col = keys.columns[0]
         marker = f"__hit_{i}"
-        lookup = bounded_broadcast(
-            keys.select(F.col(key_col).alias(f"__key_{i}"), F.lit(True).alias(marker)), max_rows
+        lookup = maybe_broadcast(
+            keys.select(F.col(key_col).alias(f"__key_{i}"), F.lit(True).alias(marker)), broadcast
         )
         out = (
             out.join(lookup, out[fk] == lookup[f"__key_{i}"], "left")

@@ -35,7 +35,7 @@ from skyledger.functions import (
     with_fallback,
 )
 from skyledger.operators.conform import delay_metrics, run_time
-from skyledger.operators.joins import bounded_broadcast, distinct_codes
+from skyledger.operators.joins import distinct_codes, maybe_broadcast
 
 FACT_COLUMNS = (
     "airline", "airline_name", "airline_registry", "flight_no", "auth_code", "auth_description",
@@ -105,14 +105,18 @@ def flown_airport_codes(flights: DataFrame) -> DataFrame:
     return distinct_codes(both, "airport_icao")
 
 
-def airport_dimension(flights: DataFrame, silver_airports: DataFrame, stamp: Column | None = None) -> DataFrame:
+def airport_dimension(
+    flights: DataFrame, silver_airports: DataFrame, stamp: Column | None = None, broadcast: bool = False
+) -> DataFrame:
     """Airports actually flown, enriched from the registry. Unregistered codes
-    get a fallback name; registry airports never flown are left out."""
+    get a fallback name; registry airports never flown are left out.
+    ``broadcast`` hints the registry side once its size bound is proven."""
     keys = flown_airport_codes(flights)
-    registry = bounded_broadcast(
+    registry = maybe_broadcast(
         airport_survivors(silver_airports).select(
             F.col("icao").alias("__icao"), "name", "municipality", "state_name"
-        )
+        ),
+        broadcast,
     )
     joined = keys.join(registry, keys["airport_icao"] == registry["__icao"], "left")
     return joined.select(
@@ -179,23 +183,29 @@ def flight_fact(
     policy: PunctualityPolicy = DEFAULT_POLICY,
     stamp: Column | None = None,
     check_codes: bool = True,
+    broadcast: bool = False,
 ) -> DataFrame:
     """One row per distinct leg with airline and code descriptions inlined,
-    scope, route, calendar, masked delays and three-valued on-time flags."""
+    scope, route, calendar, masked delays and three-valued on-time flags.
+
+    ``check_codes`` refuses a seed with a repeated (domain, code); pass False
+    only when the caller has already checked it. ``broadcast`` hints the
+    airline and code lookups once their size bound is proven."""
     if check_codes:
         check_unique_codes(codes)
     legs = delay_metrics(distinct_legs(flights))
     legs = outcome_flags(mask_implausible(legs, policy), policy)
 
-    airlines = bounded_broadcast(
+    airlines = maybe_broadcast(
         survivors.select(
             F.col("icao").alias("__airline"),
             F.col("legal_name").alias("__legal_name"),
             F.col("registry_origin").alias("airline_registry"),
-        )
+        ),
+        broadcast,
     )
-    auth = bounded_broadcast(decode_lookup(codes, DOMAIN_AUTH, "__auth", "__auth_desc"))
-    line = bounded_broadcast(decode_lookup(codes, DOMAIN_LINE, "__line", "__line_desc"))
+    auth = maybe_broadcast(decode_lookup(codes, DOMAIN_AUTH, "__auth", "__auth_desc"), broadcast)
+    line = maybe_broadcast(decode_lookup(codes, DOMAIN_LINE, "__line", "__line_desc"), broadcast)
     joined = (
         legs.join(airlines, legs["airline"] == airlines["__airline"], "left")
         .join(auth, F.col("auth_code") == auth["__auth"], "left")
@@ -237,27 +247,30 @@ def flight_fact(
     )
 
 
-def role_playing_join(fact: DataFrame, dimension: DataFrame, roles: dict[str, str]) -> DataFrame:
+def role_playing_join(
+    fact: DataFrame, dimension: DataFrame, roles: dict[str, str], broadcast: bool = False
+) -> DataFrame:
     """Join the airport dimension once per role (e.g. origin, dest), adding
     ``<role>_airport_name``, ``<role>_municipality``, ``<role>_state`` and
     ``<role>_country``. The dimension key is unique, so no row is repeated."""
     out = fact
     for role, fk in roles.items():
-        dim = bounded_broadcast(
+        dim = maybe_broadcast(
             dimension.select(
                 F.col("airport_icao").alias(f"__{role}_icao"),
                 *[F.col(src).alias(f"{role}_{dst}") for src, dst in ROLE_ATTRIBUTES],
-            )
+            ),
+            broadcast,
         )
         out = out.join(dim, out[fk] == dim[f"__{role}_icao"], "left").drop(f"__{role}_icao")
     return out
 
 
-def wide_table(fact: DataFrame, dimension: DataFrame) -> DataFrame:
+def wide_table(fact: DataFrame, dimension: DataFrame, broadcast: bool = False) -> DataFrame:
     """One row per fact row with every code resolved to a name. Drops the airline
     registry label, renames the route to ``route_icao`` and adds a route by
     municipality, each side falling back to its code."""
-    joined = role_playing_join(fact, dimension, {"origin": "origin", "dest": "dest"})
+    joined = role_playing_join(fact, dimension, {"origin": "origin", "dest": "dest"}, broadcast)
     joined = joined.withColumnRenamed("route", "route_icao").withColumn(
         "route_municipalities",
         F.concat(

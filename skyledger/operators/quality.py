@@ -63,10 +63,11 @@ def failed(rule: QualityRule) -> Column:
 
 
 def reference_flags(
-    flights: DataFrame, airports: DataFrame, national: DataFrame, foreign: DataFrame
+    flights: DataFrame, airports: DataFrame, national: DataFrame, foreign: DataFrame, broadcast: bool = False
 ) -> DataFrame:
     """Mark each flight row with whether its origin, destination and airline
-    codes exist in the registries. Exact comparison; row count unchanged."""
+    codes exist in the registries. Exact comparison; row count unchanged.
+    ``broadcast`` hints the registry keys once their size bound is proven."""
     airport_keys = distinct_codes(airports, "icao")
     airline_keys = distinct_codes(national.select("icao").unionByName(foreign.select("icao")), "icao")
     return existence_flags(
@@ -76,6 +77,7 @@ def reference_flags(
             ("dest_registered", airport_keys, "dest"),
             ("airline_registered", airline_keys, "airline"),
         ],
+        broadcast,
     )
 
 

@@ -34,17 +34,18 @@ def local_session(app_name: str = "skyledger", cores: int = 8, shuffle_partition
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset: writing scratch data to a machine-local folder
-    would not survive the loss of that machine.
+    When the session names none, a ``_checkpoints`` folder under the SQL
+    warehouse (the cluster's shared table storage) is set as the checkpoint
+    directory, never a machine-local temporary folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(e.g. sc.setCheckpointDir('hdfs:///tmp/skyledger'))"
-        )
+        if not root:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            root = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 

@@ -5,17 +5,18 @@ from __future__ import annotations
 import pytest
 
 from skyledger.plans import flight_sql as S
+from skyledger.plans import checks as C
 from skyledger.plans import reports as R
 from tests.compare import assert_same_rows
 
 AUDIT = ("transformed_at", "processed_at", "quarantined_at")
 
 CASES = [
-    ("silver_flights", R.silver_flights, S.SILVER_FLIGHTS_SQL),
-    ("airline_survivors", R.airline_survivors, S.AIRLINE_SURVIVORS_SQL),
-    ("airport_dimension", R.airport_dimension, S.AIRPORT_DIMENSION_SQL),
-    ("flight_fact", R.flight_fact, S.FLIGHT_FACT_SQL),
-    ("flight_wide_table", R.flight_wide_table, S.FLIGHT_WIDE_SQL),
+    ("silver_flights", C.silver_flights, S.SILVER_FLIGHTS_SQL),
+    ("airline_survivors", C.airline_survivors, S.AIRLINE_SURVIVORS_SQL),
+    ("airport_dimension", C.airport_dimension, S.AIRPORT_DIMENSION_SQL),
+    ("flight_fact", C.flight_fact, S.FLIGHT_FACT_SQL),
+    ("flight_wide_table", C.flight_wide_table, S.FLIGHT_WIDE_SQL),
     ("delay_by_hour", R.delay_by_hour, S.DELAY_BY_HOUR_SQL),
     ("critical_hours", R.critical_hours, S.CRITICAL_HOURS_SQL),
     ("airline_performance", R.airline_performance, S.AIRLINE_PERFORMANCE_SQL),
