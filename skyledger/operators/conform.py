@@ -43,14 +43,17 @@ def run_time(at: Column | None = None) -> Column:
     return at if at is not None else F.current_timestamp()
 
 
+def delay_columns() -> dict[str, Column]:
+    """Departure and arrival delay in whole minutes and the minutes recovered in
+    flight (departure delay minus arrival delay), from the typed times."""
+    dep = minutes_between("sched_dep", "actual_dep")
+    arr = minutes_between("sched_arr", "actual_arr")
+    return {"dep_delay_min": dep, "arr_delay_min": arr, "recovered_min": dep - arr}
+
+
 def delay_metrics(df: DataFrame) -> DataFrame:
-    """Add departure and arrival delay in whole minutes and the minutes recovered
-    in flight (departure delay minus arrival delay)."""
-    return (
-        df.withColumn("dep_delay_min", minutes_between("sched_dep", "actual_dep"))
-        .withColumn("arr_delay_min", minutes_between("sched_arr", "actual_arr"))
-        .withColumn("recovered_min", F.col("dep_delay_min") - F.col("arr_delay_min"))
-    )
+    """Add the delay columns of ``delay_columns`` in one projection."""
+    return df.withColumns(delay_columns())
 
 
 def silver_flights(raw: DataFrame, stamp: Column | None = None) -> DataFrame:
@@ -60,23 +63,21 @@ def silver_flights(raw: DataFrame, stamp: Column | None = None) -> DataFrame:
     each gets a date and an ``HH:mm`` clock text, and delays are computed.
     Codes pass unchanged; a reason code of exactly 'N/A' becomes NULL.
     """
-    typed = {t: lenient_timestamp(t) for t in TIME_COLUMNS}
-    cols: list[Column] = [
-        F.col(c) for c in ("airline", "flight_no", "auth_code", "line_type", "origin", "dest")
-    ]
-    for t in TIME_COLUMNS:
-        cols.append(typed[t].alias(t))
-    out = raw.select(
-        *cols,
-        F.col("status"),
+    typed = raw.select(
+        "airline", "flight_no", "auth_code", "line_type", "origin", "dest",
+        *[lenient_timestamp(t).alias(t) for t in TIME_COLUMNS],
+        "status",
         sentinel_to_null("reason_code", NO_REASON_TEXT).alias("reason_code"),
-        F.col("source_file"),
-        F.col("ingested_at"),
+        "source_file",
+        "ingested_at",
     )
+    derived: dict[str, Column] = {}
     for t in TIME_COLUMNS:
-        out = out.withColumn(f"{t}_date", F.col(t).cast("date")).withColumn(f"{t}_hhmm", clock_text(t))
-    out = delay_metrics(out).withColumn("transformed_at", run_time(stamp))
-    return out.select(*SILVER_FLIGHT_COLUMNS)
+        derived[f"{t}_date"] = F.col(t).cast("date")
+        derived[f"{t}_hhmm"] = clock_text(t)
+    derived.update(delay_columns())
+    derived["transformed_at"] = run_time(stamp)
+    return typed.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in SILVER_FLIGHT_COLUMNS])
 
 
 def union_with_origin(labelled: Mapping[str, DataFrame], label_column: str) -> DataFrame:

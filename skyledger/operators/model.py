@@ -152,20 +152,22 @@ def mask_implausible(df: DataFrame, policy: PunctualityPolicy = DEFAULT_POLICY)
     lo, hi = policy.delay_min, policy.delay_max
     out_dep = F.coalesce(~F.col("dep_delay_min").between(lo, hi), F.lit(False))
     out_arr = F.coalesce(~F.col("arr_delay_min").between(lo, hi), F.lit(False))
-    df = df.withColumn("delay_out_of_range", out_dep | out_arr)
-    for c in ("dep_delay_min", "arr_delay_min", "recovered_min"):
-        df = df.withColumn(c, F.when(~F.col("delay_out_of_range"), F.col(c)))
-    return df
+    flagged = df.withColumn("delay_out_of_range", out_dep | out_arr)
+    return flagged.withColumns(
+        {c: F.when(~F.col("delay_out_of_range"), F.col(c)) for c in ("dep_delay_min", "arr_delay_min", "recovered_min")}
+    )
 
 
 def outcome_flags(df: DataFrame, policy: PunctualityPolicy = DEFAULT_POLICY) -> DataFrame:
     """Three-valued on-time flags (NULL when the delay is missing or masked) and
     the cancelled/completed flags (NULL for a NULL status)."""
-    return (
-        df.withColumn("dep_on_time", F.col("dep_delay_min") <= policy.on_time_min)
-        .withColumn("arr_on_time", F.col("arr_delay_min") <= policy.on_time_min)
-        .withColumn("is_cancelled", F.col("status") == F.lit(STATUS_CANCELLED))
-        .withColumn("is_completed", F.col("status") == F.lit(STATUS_COMPLETED))
+    return df.withColumns(
+        {
+            "dep_on_time": F.col("dep_delay_min") <= policy.on_time_min,
+            "arr_on_time": F.col("arr_delay_min") <= policy.on_time_min,
+            "is_cancelled": F.col("status") == F.lit(STATUS_CANCELLED),
+            "is_completed": F.col("status") == F.lit(STATUS_COMPLETED),
+        }
     )
 
 

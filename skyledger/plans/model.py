@@ -102,14 +102,20 @@ class FlightModel:
         )
 
     @cached_property
+    def _written_dimension(self) -> tuple[DataFrame, int]:
+        store = TableStore.scratch(self.spark, "model")
+        written = store.overwrite(self.airport_dimension_lazy, "airport_dimension")
+        return written, store.rows_written["airport_dimension"]
+
+    @property
     def airport_dimension(self) -> DataFrame:
         """The dimension as written to the shared work folder."""
-        return TableStore.scratch(self.spark, "model").overwrite(self.airport_dimension_lazy, "airport_dimension")
+        return self._written_dimension[0]
 
-    @cached_property
+    @property
     def dimension_small(self) -> bool:
         """Whether the written dimension's row count is within the broadcast bound."""
-        return self.airport_dimension.limit(self.max_broadcast_rows + 1).count() <= self.max_broadcast_rows
+        return self._written_dimension[1] <= self.max_broadcast_rows
 
     @cached_property
     def flight_fact(self) -> DataFrame:

@@ -62,3 +62,40 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class IterationState:
+    """Holds the state of an iterative job between steps.
+
+    Each step's result is persisted (memory, spilling to disk) and the
+    previous one released; every ``every`` steps the lineage is cut with a
+    reliable checkpoint to the shared checkpoint folder, so a lost executor
+    recomputes at most ``every`` steps and plans never grow long.
+    """
+
+    def __init__(self, every: int = 5):
+        self.every = every
+        self.step = 0
+        self._held: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        from pyspark import StorageLevel
+
+        self.step += 1
+        if self.step % self.every == 0:
+            checkpoint_root(df.sparkSession)
+            kept = df.checkpoint(eager=True)
+        else:
+            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._held.append(kept)
+        return kept
+
+    def release(self, keep_last: int = 2) -> None:
+        """Unpersist all but the newest ``keep_last`` states."""
+        while len(self._held) > keep_last:
+            self._held.pop(0).unpersist()
+
+    def close(self) -> None:
+        for df in self._held:
+            df.unpersist()
+        self._held.clear()

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.session import work_folder
 
@@ -21,6 +22,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.rows_written: dict[str, int] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, name: str = "tables") -> "TableStore":
@@ -31,11 +33,15 @@ class TableStore:
         return f"{self.root}/{name.replace('.', '/')}"
 
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace table ``name`` (data and schema) with ``df``; return it read back."""
-        writer = df.write.mode("overwrite")
+        """Replace table ``name`` (data and schema) with ``df``; return it read
+        back. The number of rows written is observed during the write (no
+        second pass) and kept in ``rows_written[name]``."""
+        observation = Observation(f"write_{name}")
+        writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self.rows_written[name] = observation.get["rows"]
         return self.read(name, df.schema if partition_by else None)
 
     def read(self, name: str, schema=None) -> DataFrame:
