@@ -160,11 +160,12 @@ class RiskModel:
         self.encoding = encoding
         self.model = model
 
-    def score(self, legs: DataFrame) -> DataFrame:
-        """The leg key and the predicted probability of arriving late."""
+    def score(self, legs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """The leg key (and ``keep`` columns) with the predicted probability of
+        arriving late."""
         encoded = self.encoding.transform(legs, out_of_fold=False)
         return self.model.transform(encoded).select(
-            *LEG_KEY, vector_to_array("probability")[1].cast("double").alias("late_probability")
+            *LEG_KEY, *keep, vector_to_array("probability")[1].cast("double").alias("late_probability")
         )
 
 
