@@ -274,3 +274,27 @@ RECOVERED_MINUTES_BY_ROUTE_SQL = over_wide(
     "count_if(recovered_min > 0 AND arr_delay_min > 15)::DOUBLE / count(*) AS still_late_share "
     "FROM wide WHERE route_icao IS NOT NULL AND recovered_min IS NOT NULL GROUP BY route_icao"
 )
+
+ROUTE_DELAY_OUTLIERS_SQL = over_wide(
+    """
+, r AS (SELECT route_icao, airline, flight_no, sched_dep, dep_delay_min FROM wide
+        WHERE route_icao IS NOT NULL AND dep_delay_min IS NOT NULL),
+n AS (SELECT route_icao, count(*) AS n FROM r GROUP BY route_icao HAVING count(*) >= 20),
+med AS (
+  SELECT route_icao, v AS med FROM (
+    SELECT r.route_icao, r.dep_delay_min AS v, n.n,
+      row_number() OVER (PARTITION BY r.route_icao ORDER BY r.dep_delay_min) AS i
+    FROM r JOIN n USING (route_icao)) WHERE i = CAST(ceil(n / 2.0) AS BIGINT)
+),
+mad AS (
+  SELECT route_icao, d AS mad FROM (
+    SELECT r.route_icao, abs(r.dep_delay_min - med.med) AS d, n.n,
+      row_number() OVER (PARTITION BY r.route_icao ORDER BY abs(r.dep_delay_min - med.med)) AS i
+    FROM r JOIN n USING (route_icao) JOIN med USING (route_icao)) WHERE i = CAST(ceil(n / 2.0) AS BIGINT)
+)
+SELECT r.route_icao, r.airline, r.flight_no, r.sched_dep, r.dep_delay_min,
+  CAST(med.med AS INTEGER) AS route_median, CAST(mad.mad AS INTEGER) AS route_mad
+FROM r JOIN med USING (route_icao) JOIN mad USING (route_icao)
+WHERE abs(r.dep_delay_min - med.med) > 5 * greatest(mad.mad, 1)
+"""
+)
