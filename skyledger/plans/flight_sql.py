@@ -298,3 +298,5 @@ FROM r JOIN med USING (route_icao) JOIN mad USING (route_icao)
 WHERE abs(r.dep_delay_min - med.med) > 5 * greatest(mad.mad, 1)
 """
 )
+
+MONTH_PARTITIONED_WIDE_WRITE_SQL = over_wide("SELECT month_ref, count(*) AS rows FROM wide GROUP BY month_ref")
