@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import governance as G
+from skyledger.operators.drafting import draft_descriptions, value_profiles
 from skyledger.operators import lineage as LN
 from skyledger.sources.tables import RawTables
 
@@ -48,3 +49,13 @@ def lineage_upstream_origins(spark: SparkSession, folder: str, prefix: str = PRO
     edges = LN.labelled_edges(RawTables(spark, folder).lineage_events)
     targets = edges.where(F.col("dst").startswith(prefix)).select(F.col("dst").alias("table_name")).distinct()
     return LN.upstream(edges, targets)
+
+
+def column_description_drafts(spark: SparkSession, folder: str) -> DataFrame:
+    """Draft descriptions for the project's undocumented columns, for review."""
+    raw = RawTables(spark, folder)
+    gaps = G.undocumented_columns(raw.catalog_columns).join(
+        raw.catalog_columns.select("table_schema", "table_name", "column_name", "data_type"),
+        ["table_schema", "table_name", "column_name"],
+    )
+    return draft_descriptions(gaps, value_profiles(raw.flight_legs))
