@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from skyledger.config import NULL_TIME_TEXT
 
-# Accepted text shapes: yyyy, yyyy-MM or yyyy-MM-dd, optionally followed by a
-# space or 'T' and HH:mm, HH:mm:ss or HH:mm:ss.fraction. Spark's own cast is
-# more lenient (one-digit fields, a bare hour, zone suffixes), so the shape is
-# checked first and the cast only validates the calendar.
-LOCAL_DATETIME_SHAPE = r"^\d{4}(-\d{2}(-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?)?)?$"
+# Accepted text shapes, surrounding white space aside: yyyy, yyyy-MM or
+# yyyy-MM-dd, optionally followed by a space or 'T' and HH:mm, HH:mm:ss or
+# HH:mm:ss.fraction. Spark's own cast is more lenient (one-digit fields, a bare
+# hour, zone suffixes), so the shape is checked first and the cast (which
+# trims white space itself) only validates the calendar.
+LOCAL_DATETIME_SHAPE = r"^\s*\d{4}(-\d{2}(-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?)?)?\s*$"
 
 
 def lenient_timestamp(text: Column | str, sentinel: str = NULL_TIME_TEXT) -> Column:
@@ -19,10 +20,9 @@ def lenient_timestamp(text: Column | str, sentinel: str = NULL_TIME_TEXT) -> Col
     dates become NULL instead of failing the row. Fractions beyond microseconds
     are truncated."""
     text = F.col(text) if isinstance(text, str) else text
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
     return (
         F.when(text == F.lit(sentinel), F.lit(None).cast("timestamp_ntz"))
-        .when(trimmed.rlike(LOCAL_DATETIME_SHAPE), trimmed.try_cast("timestamp_ntz"))
+        .when(text.rlike(LOCAL_DATETIME_SHAPE), text.try_cast("timestamp_ntz"))
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )
 

@@ -123,3 +123,17 @@ def silver_airports(airports: DataFrame, stamp: Column | None = None) -> DataFra
 def silver_operation_codes(codes: DataFrame, stamp: Column | None = None) -> DataFrame:
     """The code seed with a transform timestamp."""
     return codes.select("domain", "code", "description", run_time(stamp).alias("transformed_at"))
+
+
+class MissingColumnsError(ValueError):
+    """Expected source columns are absent."""
+
+
+def rename_checked(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Select the mapped source columns as text under their new names. Fails,
+    listing them, when any source column is missing; unmapped columns are
+    dropped."""
+    missing = [src for src in mapping if src not in df.columns]
+    if missing:
+        raise MissingColumnsError(f"missing columns: {missing}")
+    return df.select(*[F.col(f"`{src}`").cast("string").alias(dst) for src, dst in mapping.items()])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import MAX_BROADCAST_ROWS, maybe_broadcast
-from skyledger.session import IterationState
+from skyledger.session import IterationState, materialize
 
 
 def route_links(flights: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def connected_components(links: DataFrame, max_iterations: int = 1000) -> DataFr
     links), by iterated minimum-label propagation, and count component sizes."""
     pairs = links.select("src", "dst")
     state = IterationState()
-    undirected = state.keep(
+    undirected = materialize(
         pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     )
     labels = state.keep(undirected.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
@@ -72,10 +72,11 @@ def hub_scores(
     that reach the driver."""
     state = IterationState()
     out_weight = links.groupBy("src").agg(F.sum("w").alias("out_w"))
-    transitions = state.keep(
+    # Read by every iteration: checkpointed once, outside the iteration state.
+    transitions = materialize(
         links.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     )
-    nodes = state.keep(
+    nodes = materialize(
         links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node"))).distinct()
     )
     n = nodes.count()

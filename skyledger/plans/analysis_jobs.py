@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import estimates as E
 from skyledger.operators import network as N
 from skyledger.plans.model import FlightModel
+from skyledger.session import materialize
 
 
 def route_network_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected parts of the route network."""
-    links = N.route_links(FlightModel(spark, folder).report_input())
+    links = materialize(N.route_links(FlightModel(spark, folder).report_input()))
     return N.connected_components(links)
 
 
 def airport_hub_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Random-surfer hub score and rank of each airport."""
-    links = N.route_links(FlightModel(spark, folder).report_input())
+    links = materialize(N.route_links(FlightModel(spark, folder).report_input()))
     return N.hub_scores(links)
 
 
@@ -34,7 +35,7 @@ def approx_distinct_flights_by_airline(spark: SparkSession, folder: str) -> Data
 def approx_top_routes(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     """Routes carrying at least one percent of all legs."""
     counts = E.route_counts(FlightModel(spark, folder).report_input())
-    return E.heavy_routes(counts.checkpoint(eager=True), share)
+    return E.heavy_routes(materialize(counts), share)
 
 
 def route_delay_outliers(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has task
+    slots (a few large unsplittable files) over all of them before CPU-heavy
+    work. A scan of many files already has enough splits and is returned as
+    it is, with no shuffle added."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 class RawTables:
     """The raw inputs of the flight platform found in one folder."""
 
@@ -35,7 +44,7 @@ class RawTables:
 
     @cached_property
     def flight_legs(self) -> DataFrame:
-        return self.table("flight_legs")
+        return spread(self.table("flight_legs"))
 
     @cached_property
     def airports(self) -> DataFrame:
