@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import maybe_broadcast
+
 
 def delay_quantiles(
     wide: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99), accuracy: int = 10_000
@@ -70,13 +72,15 @@ def _kth_smallest(hist: DataFrame, key: str, value: str, count: str, k: str) ->
     )
 
 
-def route_delay_outliers(wide: DataFrame, min_legs: int = 20, spread: float = 5.0) -> DataFrame:
-    """Legs whose departure delay is more than ``spread`` robust deviations from
-    the lower median of their route (routes with at least ``min_legs``
-    measured legs). med is the ceil(n/2)-th smallest delay, mad the lower
-    median of |delay - med|; a leg is an outlier when |delay - med| > spread *
-    max(mad, 1)."""
-    rows = wide.where(F.col("route_icao").isNotNull() & F.col("dep_delay_min").isNotNull())
+def measured_route_delays(wide: DataFrame) -> DataFrame:
+    """Legs with a route and a departure delay."""
+    return wide.where(F.col("route_icao").isNotNull() & F.col("dep_delay_min").isNotNull())
+
+
+def route_delay_stats(rows: DataFrame, min_legs: int = 20) -> DataFrame:
+    """Per route with at least ``min_legs`` measured legs: the lower median
+    (the ceil(n/2)-th smallest delay) and the lower median of the absolute
+    deviations from it. One row per route."""
     hist = rows.groupBy("route_icao", F.col("dep_delay_min").alias("v")).agg(F.count(F.lit(1)).alias("c"))
     sizes = hist.groupBy("route_icao").agg(F.sum("c").alias("n")).where(F.col("n") >= min_legs)
     sizes = sizes.withColumn("k", F.ceil(F.col("n") / 2))
@@ -88,8 +92,13 @@ def route_delay_outliers(wide: DataFrame, min_legs: int = 20, spread: float = 5.
         .agg(F.sum("c").alias("c"))
     )
     mad = _kth_smallest(dev, "route_icao", "d", "c", "k").withColumnRenamed("__kth", "mad")
-    stats = med.join(mad, "route_icao")
-    flagged = rows.join(stats, "route_icao").where(
+    return med.join(mad, "route_icao")
+
+
+def flag_outliers(rows: DataFrame, stats: DataFrame, spread: float = 5.0, broadcast: bool = False) -> DataFrame:
+    """Legs more than ``spread`` robust deviations (at least one minute) from
+    their route's median."""
+    flagged = rows.join(maybe_broadcast(stats, broadcast), "route_icao").where(
         F.abs(F.col("dep_delay_min") - F.col("med")) > spread * F.greatest(F.col("mad"), F.lit(1))
     )
     return flagged.select(
@@ -101,3 +110,11 @@ def route_delay_outliers(wide: DataFrame, min_legs: int = 20, spread: float = 5.
         F.col("med").cast("int").alias("route_median"),
         F.col("mad").cast("int").alias("route_mad"),
     )
+
+
+def route_delay_outliers(wide: DataFrame, min_legs: int = 20, spread: float = 5.0) -> DataFrame:
+    """Legs whose departure delay is more than ``spread`` robust deviations from
+    the lower median of their route (routes with at least ``min_legs``
+    measured legs): |delay - med| > spread * max(mad, 1)."""
+    rows = measured_route_delays(wide)
+    return flag_outliers(rows, route_delay_stats(rows, min_legs), spread)

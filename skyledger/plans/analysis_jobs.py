@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import estimates as E
 from skyledger.operators import network as N
 from skyledger.plans.model import FlightModel
+from skyledger.operators.joins import MAX_BROADCAST_ROWS
 from skyledger.session import materialize
+from skyledger.sources.store import TableStore
 
 
 def route_network_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,5 +41,11 @@ def approx_top_routes(spark: SparkSession, folder: str, share: float = 0.01) ->
 
 
 def route_delay_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Legs far outside their route's usual departure delay."""
-    return E.route_delay_outliers(FlightModel(spark, folder).report_input())
+    """Legs far outside their route's usual departure delay. The per-route
+    statistics (one row per route) are written first and broadcast to the legs
+    when their count is within the bound, so a hot route causes no skewed join."""
+    rows = E.measured_route_delays(FlightModel(spark, folder).report_input())
+    store = TableStore.scratch(spark, "route_stats")
+    stats = store.overwrite(E.route_delay_stats(rows), "route_delay_stats")
+    small = store.rows_written["route_delay_stats"] <= MAX_BROADCAST_ROWS
+    return E.flag_outliers(rows, stats, broadcast=small)
