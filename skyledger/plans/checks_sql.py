@@ -42,8 +42,8 @@ SELECT * , target_rows - source_rows AS difference, target_rows = source_rows AS
 """
 
 SENTINEL_PROFILE_SQL = " UNION ALL ".join(
-    f"SELECT '{c}' AS column_name, count(*) AS rows, count_if({c} IS NULL) AS real_nulls, "
-    f"count_if({c} = 'null') AS null_text, count_if(contains({c}, '.')) AS with_dot FROM flight_legs"
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS real_nulls, "
+    f"count(*) FILTER (WHERE {c} = 'null') AS null_text, count(*) FILTER (WHERE contains({c}, '.')) AS with_dot FROM flight_legs"
     for c in _TIMES
 )
 
@@ -67,7 +67,7 @@ _SHAPE = (
 )
 
 TIMESTAMP_FORMAT_PROFILE_SQL = (
-    "SELECT column_name, shape, count(*) AS values, count_if(p IS NOT NULL) AS parsed FROM ("
+    "SELECT column_name, shape, count(*) AS values, count(*) FILTER (WHERE p IS NOT NULL) AS parsed FROM ("
     + " UNION ALL ".join(
         f"SELECT '{c}' AS column_name, {_SHAPE.replace('@', c)} AS shape, {_parse(c)} AS p FROM flight_legs"
         for c in _TIMES
@@ -76,7 +76,7 @@ TIMESTAMP_FORMAT_PROFILE_SQL = (
 )
 
 AIRLINE_KEY_COVERAGE_SQL = f"""
-SELECT registry_origin, count(*) AS rows, count_if(icao IS NOT NULL AND icao <> '') AS with_code
+SELECT registry_origin, count(*) AS rows, count(*) FILTER (WHERE icao IS NOT NULL AND icao <> '') AS with_code
 FROM ({SILVER_AIRLINES_SQL}) GROUP BY registry_origin ORDER BY registry_origin
 """
 
@@ -143,8 +143,8 @@ r AS (
   UNION ALL SELECT 'dest', dest FROM f WHERE dest IS NOT NULL AND dest <> ''
 )
 SELECT role, count(*) AS with_code, count(d.airport_icao) AS covered, count(*) - count(d.airport_icao) AS uncovered,
-  count_if(d.airport_icao IS NOT NULL AND NOT d.in_registry) AS unregistered,
-  count_if(d.airport_country = 'Exterior') AS foreign
+  count(*) FILTER (WHERE d.airport_icao IS NOT NULL AND NOT d.in_registry) AS unregistered,
+  count(*) FILTER (WHERE d.airport_country = 'Exterior') AS foreign
 FROM r LEFT JOIN d ON d.airport_icao = r.code GROUP BY role
 """
 
@@ -168,7 +168,7 @@ GROUP BY airline
 
 REGISTRY_DUPLICATE_CODES_SQL = """
 SELECT kind, icao, count(*) AS rows, list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)) AS names,
-  count_if(active) AS active_rows
+  count(*) FILTER (WHERE active) AS active_rows
 FROM (
   SELECT 'airport' AS kind, icao, name, status = 'ATIVO' AS active FROM airports
   UNION ALL SELECT 'airline', icao, legal_name, status = 'ATIVA' FROM national_airlines

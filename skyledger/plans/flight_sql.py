@@ -149,10 +149,10 @@ def over_wide(select: str) -> str:
     return f"WITH wide AS ({FLIGHT_WIDE_SQL}) {select}"
 
 
-_RATE = "CASE WHEN count({f}) = 0 THEN NULL ELSE count_if({f})::DOUBLE / count({f}) END"
+_RATE = "CASE WHEN count({f}) = 0 THEN NULL ELSE count(*) FILTER (WHERE {f})::DOUBLE / count({f}) END"
 PUNCTUALITY_MEASURES_SQL = (
-    "count(*) AS legs, count_if(is_completed) AS completed_legs, count_if(is_cancelled) AS cancelled_legs, "
-    "count_if(is_cancelled)::DOUBLE / count(*) AS cancel_rate, avg(dep_delay_min) AS avg_dep_delay, "
+    "count(*) AS legs, count(*) FILTER (WHERE is_completed) AS completed_legs, count(*) FILTER (WHERE is_cancelled) AS cancelled_legs, "
+    "count(*) FILTER (WHERE is_cancelled)::DOUBLE / count(*) AS cancel_rate, avg(dep_delay_min) AS avg_dep_delay, "
     "avg(arr_delay_min) AS avg_arr_delay, "
     + _RATE.format(f="dep_on_time") + " AS dep_on_time_rate, "
     + _RATE.format(f="arr_on_time") + " AS arr_on_time_rate"
@@ -197,14 +197,14 @@ AIRLINE_MONTH_SCORECARD_SQL = over_wide(
 )
 
 RECOVERY_BREAKDOWN_SQL = over_wide(
-    "SELECT count(*) AS recovered_legs, count_if(arr_delay_min <= 0) AS arrived_early_or_on_schedule, "
-    "count_if(arr_delay_min > 0) AS arrived_late, count_if(arr_delay_min > 15) AS late_over_15 "
+    "SELECT count(*) AS recovered_legs, count(*) FILTER (WHERE arr_delay_min <= 0) AS arrived_early_or_on_schedule, "
+    "count(*) FILTER (WHERE arr_delay_min > 0) AS arrived_late, count(*) FILTER (WHERE arr_delay_min > 15) AS late_over_15 "
     "FROM wide WHERE recovered_min > 0"
 )
 
 ONTIME_NULLS_BY_STATUS_SQL = over_wide(
-    "SELECT status, count(*) AS legs, count_if(dep_on_time IS NULL) AS null_dep_on_time, "
-    "count_if(month_ref IS NULL) AS null_month FROM wide GROUP BY status"
+    "SELECT status, count(*) AS legs, count(*) FILTER (WHERE dep_on_time IS NULL) AS null_dep_on_time, "
+    "count(*) FILTER (WHERE month_ref IS NULL) AS null_month FROM wide GROUP BY status"
 )
 
 
@@ -213,7 +213,7 @@ def airport_punctuality_sql(role: str) -> str:
     return over_wide(
         f"SELECT {role} AS airport_icao, max({role}_airport_name) AS airport_name, "
         f"max({role}_country) AS airport_country, count(*) AS legs, "
-        "count_if(is_cancelled)::DOUBLE / count(*) AS cancel_rate, "
+        "count(*) FILTER (WHERE is_cancelled)::DOUBLE / count(*) AS cancel_rate, "
         f"avg({side}_delay_min) AS avg_delay, " + _RATE.format(f=f"{side}_on_time") + " AS on_time_rate "
         f"FROM wide WHERE {role} IS NOT NULL AND {role} <> '' GROUP BY {role} ORDER BY legs DESC, airport_icao"
     )
@@ -263,15 +263,15 @@ DELAY_HISTOGRAM_SQL = over_wide(
 
 SCHEDULED_BLOCK_TIME_BY_ROUTE_SQL = over_wide(
     "SELECT route_icao, count(*) AS legs, avg(b) AS avg_block_min, min(b) AS min_block_min, "
-    "max(b) AS max_block_min, count_if(b <= 0) AS nonpositive FROM ("
+    "max(b) AS max_block_min, count(*) FILTER (WHERE b <= 0) AS nonpositive FROM ("
     f"SELECT route_icao, {_minutes('sched_dep', 'sched_arr')} AS b FROM wide "
     "WHERE route_icao IS NOT NULL AND sched_dep IS NOT NULL AND sched_arr IS NOT NULL) GROUP BY route_icao"
 )
 
 RECOVERED_MINUTES_BY_ROUTE_SQL = over_wide(
     "SELECT route_icao, count(*) AS legs, avg(recovered_min) AS avg_recovered_min, "
-    "count_if(recovered_min > 0)::DOUBLE / count(*) AS recovered_share, "
-    "count_if(recovered_min > 0 AND arr_delay_min > 15)::DOUBLE / count(*) AS still_late_share "
+    "count(*) FILTER (WHERE recovered_min > 0)::DOUBLE / count(*) AS recovered_share, "
+    "count(*) FILTER (WHERE recovered_min > 0 AND arr_delay_min > 15)::DOUBLE / count(*) AS still_late_share "
     "FROM wide WHERE route_icao IS NOT NULL AND recovered_min IS NOT NULL GROUP BY route_icao"
 )
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 
 DOCUMENTATION_COVERAGE_SQL = """
 SELECT table_schema, table_name, count(*) AS columns,
-  count_if(comment IS NULL OR comment = '') AS undocumented,
-  CAST(round(CAST(100 * (count(*) - count_if(comment IS NULL OR comment = '')) AS DECIMAL(20, 0)) / count(*), 1) AS DOUBLE) AS pct_documented
+  count(*) FILTER (WHERE comment IS NULL OR comment = '') AS undocumented,
+  CAST(round(CAST(100 * (count(*) - count(*) FILTER (WHERE comment IS NULL OR comment = '')) AS DECIMAL(20, 0)) / count(*), 1) AS DOUBLE) AS pct_documented
 FROM catalog_columns WHERE table_catalog = 'flightops' AND table_schema IN ('silver', 'gold')
 GROUP BY table_schema, table_name ORDER BY table_schema, table_name
 """

@@ -36,8 +36,8 @@ _FAIL_COLUMNS = ", ".join(f"coalesce({cond}, false) AS f{i}" for i, _, cond in R
 FLAGGED_WITH_FAILURES_SQL = f"SELECT *, {_FAIL_COLUMNS} FROM ({FLAGGED_FLIGHTS_SQL})"
 
 EXPECTATION_METRICS_SQL = f"WITH f AS ({FLAGGED_WITH_FAILURES_SQL}) " + " UNION ALL ".join(
-    f"SELECT CAST({i} AS INTEGER) AS rule_order, '{name}' AS rule, count_if(NOT f{i}) AS passed, "
-    f"count_if(f{i}) AS failed FROM f"
+    f"SELECT CAST({i} AS INTEGER) AS rule_order, '{name}' AS rule, count(*) FILTER (WHERE NOT f{i}) AS passed, "
+    f"count(*) FILTER (WHERE f{i}) AS failed FROM f"
     for i, name, _ in RULE_FAILURES
 ) + " ORDER BY rule_order"
 
@@ -58,13 +58,13 @@ SELECT 'combination', quarantine_reasons, count(*) FROM q GROUP BY quarantine_re
 """
 
 QUARANTINE_BY_SOURCE_FILE_SQL = f"WITH f AS ({FLAGGED_WITH_FAILURES_SQL}) " + " UNION ALL ".join(
-    f"SELECT source_file, '{name}' AS rule, count(*) AS file_rows, count_if(f{i}) AS failed, "
-    f"count_if(f{i})::DOUBLE / count(*) AS failed_share FROM f GROUP BY source_file"
+    f"SELECT source_file, '{name}' AS rule, count(*) AS file_rows, count(*) FILTER (WHERE f{i}) AS failed, "
+    f"count(*) FILTER (WHERE f{i})::DOUBLE / count(*) AS failed_share FROM f GROUP BY source_file"
     for i, name, _ in RULE_FAILURES
 )
 
 QUALITY_FAILURES_BY_MONTH_SQL = f"WITH f AS (SELECT *, CAST(date_trunc('month', sched_dep) AS DATE) AS month FROM ({FLAGGED_WITH_FAILURES_SQL})) " + " UNION ALL ".join(
     f"SELECT month, CAST({i} AS INTEGER) AS rule_order, '{name}' AS rule, count(*) AS rows, "
-    f"count_if(f{i}) AS failed FROM f GROUP BY month"
+    f"count(*) FILTER (WHERE f{i}) AS failed FROM f GROUP BY month"
     for i, name, _ in RULE_FAILURES
 )
