@@ -60,11 +60,15 @@ def connected_components(links: DataFrame, max_iterations: int = 1000) -> DataFr
 
 
 def hub_scores(
-    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, max_iterations: int = 500
+    links: DataFrame, damping: float = 0.85, relative_error: float = 1e-7, max_iterations: int = 1000
 ) -> DataFrame:
     """Weighted PageRank: r(v) = (1-d)/N + d * (sum_o r(o) w(o,v)/W(o) + S/N),
-    S being the score held by nodes without outgoing links. Iterates until
-    the largest score change falls below ``tolerance``.
+    S being the score held by nodes without outgoing links.
+
+    Iteration stops once every score is provably within ``relative_error`` of
+    the fixed point: the L1 distance to it is at most d/(1-d) times the L1
+    change of the last step, that change is at most N times the largest
+    single change, and every score is at least (1-d)/N.
 
     Each step computes a(v) = d * sum_o r(o) w(o,v)/W(o) and then sets
     r(v) = a(v) + (1 - sum a)/N, which is the same update because scores
@@ -80,6 +84,7 @@ def hub_scores(
         links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node"))).distinct()
     )
     n = nodes.count()
+    tolerance = relative_error * (1 - damping) ** 2 / (damping * n * n)
     # Node-sized tables (ranks, per-node flow) are broadcast when the node
     # count, just measured, is within the bound; each step then shuffles once.
     small = n <= MAX_BROADCAST_ROWS
