@@ -156,3 +156,16 @@ def dimension_coverage(fact: DataFrame, dimension: DataFrame, broadcast: bool =
         "role", "with_code", "covered", (F.col("with_code") - F.col("covered")).alias("uncovered"),
         "unregistered", "foreign",
     )
+
+
+def cancellation_reasons_by_month(flights: DataFrame) -> DataFrame:
+    """Cancelled legs per airline, scheduled month and justification code,
+    with the share of that airline's cancellations in the month."""
+    month = F.trunc(F.col("sched_dep").cast("date"), "month").alias("month")
+    per_reason = (
+        flights.where(F.col("status") == F.lit(STATUS_CANCELLED))
+        .groupBy("airline", month, "reason_code")
+        .agg(F.count(F.lit(1)).alias("cancelled"))
+    )
+    total = F.sum("cancelled").over(Window.partitionBy("airline", "month"))
+    return per_reason.withColumn("share_of_airline_month", (F.col("cancelled") / total).cast("double"))

@@ -245,3 +245,21 @@ def recovered_minutes_by_route(wide: DataFrame, late_min: int = 15) -> DataFrame
             .alias("still_late_share"),
         )
     )
+
+
+def route_monthly_trend(wide: DataFrame) -> DataFrame:
+    """Per route and reference month: legs, departure and arrival on-time
+    rates, and the change of the departure rate from the route's previous
+    month with data. The lag window runs over the aggregated rows, at most one
+    per month for each route."""
+    monthly = (
+        wide.where(F.col("route_icao").isNotNull() & F.col("month_ref").isNotNull())
+        .groupBy("route_icao", "month_ref")
+        .agg(
+            F.count(F.lit(1)).alias("legs"),
+            rate("dep_on_time").alias("dep_on_time_rate"),
+            rate("arr_on_time").alias("arr_on_time_rate"),
+        )
+    )
+    previous = F.lag("dep_on_time_rate").over(Window.partitionBy("route_icao").orderBy("month_ref"))
+    return monthly.withColumn("dep_rate_change", (F.col("dep_on_time_rate") - previous).cast("double"))

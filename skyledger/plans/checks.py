@@ -189,3 +189,8 @@ def airline_survivors(spark: SparkSession, folder: str) -> DataFrame:
     """One airline registry row per code."""
     return FlightModel(spark, folder).airline_survivors
 
+
+
+def airline_reason_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancellation reasons per airline and month."""
+    return L.cancellation_reasons_by_month(FlightModel(spark, folder).silver_flights)

@@ -182,3 +182,10 @@ SELECT 'airport' AS kind, icao, name, municipality AS place, status, CAST(NULL A
 FROM airports WHERE icao IN ('SBGR', 'SBSP', 'SBRJ', 'SBGL', 'SBBR', 'SBKP', 'SBCF', 'SBPA')
 ORDER BY icao, name NULLS FIRST
 """
+
+AIRLINE_REASON_MIX_BY_MONTH_SQL = f"""
+SELECT airline, month, reason_code, cancelled,
+  cancelled::DOUBLE / sum(cancelled) OVER (PARTITION BY airline, month) AS share_of_airline_month
+FROM (SELECT airline, CAST(date_trunc('month', sched_dep) AS DATE) AS month, reason_code, count(*) AS cancelled
+      FROM ({SILVER_FLIGHTS_SQL}) WHERE status = 'CANCELADO' GROUP BY airline, month, reason_code)
+"""

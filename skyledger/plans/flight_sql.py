@@ -300,3 +300,12 @@ WHERE abs(r.dep_delay_min - med.med) > 5 * greatest(mad.mad, 1)
 )
 
 MONTH_PARTITIONED_WIDE_WRITE_SQL = over_wide("SELECT month_ref, count(*) AS rows FROM wide GROUP BY month_ref")
+
+ROUTE_MONTHLY_TREND_SQL = over_wide(
+    "SELECT route_icao, month_ref, legs, dep_on_time_rate, arr_on_time_rate, "
+    "dep_on_time_rate - lag(dep_on_time_rate) OVER (PARTITION BY route_icao ORDER BY month_ref) AS dep_rate_change "
+    "FROM (SELECT route_icao, month_ref, count(*) AS legs, "
+    + _RATE.format(f="dep_on_time") + " AS dep_on_time_rate, "
+    + _RATE.format(f="arr_on_time") + " AS arr_on_time_rate "
+    "FROM wide WHERE route_icao IS NOT NULL AND month_ref IS NOT NULL GROUP BY route_icao, month_ref)"
+)

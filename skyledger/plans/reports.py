@@ -110,3 +110,8 @@ def scheduled_block_time_by_route(spark: SparkSession, folder: str) -> DataFrame
 def recovered_minutes_by_route(spark: SparkSession, folder: str) -> DataFrame:
     """Delay recovered in flight per route."""
     return P.recovered_minutes_by_route(FlightModel(spark, folder).report_input())
+
+
+def route_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """On-time rates per route and month, with the month-over-month change."""
+    return P.route_monthly_trend(FlightModel(spark, folder).report_input())

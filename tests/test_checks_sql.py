@@ -40,6 +40,7 @@ CASES = [
     ("unregistered_airlines_flown", C.unregistered_airlines_flown, CS.UNREGISTERED_AIRLINES_FLOWN_SQL),
     ("registry_duplicate_codes", C.registry_duplicate_codes, CS.REGISTRY_DUPLICATE_CODES_SQL),
     ("registry_key_lookup", C.registry_key_lookup, CS.REGISTRY_KEY_LOOKUP_SQL),
+    ("airline_reason_mix_by_month", C.airline_reason_mix_by_month, CS.AIRLINE_REASON_MIX_BY_MONTH_SQL),
 ]
 
 

@@ -37,6 +37,7 @@ CASES = [
     ("delay_histogram", R.delay_histogram, S.DELAY_HISTOGRAM_SQL),
     ("scheduled_block_time_by_route", R.scheduled_block_time_by_route, S.SCHEDULED_BLOCK_TIME_BY_ROUTE_SQL),
     ("recovered_minutes_by_route", R.recovered_minutes_by_route, S.RECOVERED_MINUTES_BY_ROUTE_SQL),
+    ("route_monthly_trend", R.route_monthly_trend, S.ROUTE_MONTHLY_TREND_SQL),
 ]
 
 
