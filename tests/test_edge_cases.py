@@ -23,6 +23,7 @@ LOADED = dt.datetime(2026, 2, 1, 12, 0)
 
 
 def raw(spark, rows):
+    """Raw flight rows made up for the tests: a default leg, overridden per row."""
     full = []
     for r in rows:
         base = dict(source_file="vra_2026_01.csv", airline="AAA", flight_no="0001", auth_code="0", line_type="N",
