@@ -60,23 +60,29 @@ def connected_components(links: DataFrame, max_iterations: int = 1000) -> DataFr
 
 
 def hub_scores(
-    links: DataFrame, damping: float = 0.85, relative_error: float = 1e-7, max_iterations: int = 1000
+    links: DataFrame,
+    damping: float = 0.85,
+    relative_error: float = 1e-7,
+    max_iterations: int = 1000,
+    steps_per_job: int = 5,
 ) -> DataFrame:
     """Weighted PageRank: r(v) = (1-d)/N + d * (sum_o r(o) w(o,v)/W(o) + S/N),
     S being the score held by nodes without outgoing links.
 
+    Each step computes a(v) = d * sum_o r(o) w(o,v)/W(o) and sets
+    r(v) = a(v) + (1 - sum a)/N, the same update because scores always sum to
+    one; the sum is a window over the node table (bounded by the number of
+    airports), so ``steps_per_job`` steps run as one Spark job and only the
+    largest change of the last step reaches the driver.
+
     Iteration stops once every score is provably within ``relative_error`` of
     the fixed point: the L1 distance to it is at most d/(1-d) times the L1
     change of the last step, that change is at most N times the largest
     single change, and every score is at least (1-d)/N.
-
-    Each step computes a(v) = d * sum_o r(o) w(o,v)/W(o) and then sets
-    r(v) = a(v) + (1 - sum a)/N, which is the same update because scores
-    always sum to one; the sum and the largest change are the only values
-    that reach the driver."""
-    state = IterationState()
+    """
+    state = IterationState(every=2)
     out_weight = links.groupBy("src").agg(F.sum("w").alias("out_w"))
-    # Read by every iteration: checkpointed once, outside the iteration state.
+    # Read by every step: checkpointed once, outside the iteration state.
     transitions = materialize(
         links.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     )
@@ -86,33 +92,36 @@ def hub_scores(
     n = nodes.count()
     tolerance = relative_error * (1 - damping) ** 2 / (damping * n * n)
     # Node-sized tables (ranks, per-node flow) are broadcast when the node
-    # count, just measured, is within the bound; each step then shuffles once.
+    # count, just measured, is within the bound.
     small = n <= MAX_BROADCAST_ROWS
-    ranks = nodes.withColumn("r", F.lit(1.0 / n))
-    for _ in range(max_iterations):
+    everything = Window.partitionBy()
+
+    def step(ranks: DataFrame) -> DataFrame:
         flow = (
             transitions.join(maybe_broadcast(ranks, small), transitions["src"] == ranks["node"])
             .groupBy(F.col("dst").alias("node"))
             .agg((F.sum(F.col("r") * F.col("p")) * damping).alias("a"))
         )
-        # a(v) next to the previous r(v); with c = (1 - sum a)/N the new score
-        # is a + c, so the largest change |a + c - r| follows from the extremes
-        # of a - r, and one aggregation yields both the sum and the change.
-        step = state.keep(
-            nodes.join(maybe_broadcast(flow, small), "node", "left")
-            .join(maybe_broadcast(ranks, small), "node")
-            .select("node", F.coalesce("a", F.lit(0.0)).alias("a"), "r")
+        attracted = nodes.join(maybe_broadcast(flow, small), "node", "left").select(
+            "node", F.coalesce("a", F.lit(0.0)).alias("a")
         )
-        stats = step.agg(
-            F.sum("a").alias("total"),
-            F.max(F.col("a") - F.col("r")).alias("hi"),
-            F.min(F.col("a") - F.col("r")).alias("lo"),
-        ).first()
-        c = (1.0 - (stats["total"] or 0.0)) / n
-        change = max(abs((stats["hi"] or 0.0) + c), abs((stats["lo"] or 0.0) + c))
-        ranks = step.select("node", (F.col("a") + F.lit(c)).alias("r"))
-        state.release(keep_last=3)
-        if change < tolerance:
+        return attracted.select("node", (F.col("a") + (1.0 - F.sum("a").over(everything)) / n).alias("r"))
+
+    ranks = nodes.withColumn("r", F.lit(1.0 / n))
+    done = 0
+    while done < max_iterations:
+        for _ in range(steps_per_job - 1):
+            ranks = step(ranks)
+        before = ranks
+        ranks = state.keep(step(before))
+        done += steps_per_job
+        change = (
+            ranks.join(before.withColumnRenamed("r", "old"), "node")
+            .agg(F.max(F.abs(F.col("r") - F.col("old"))))
+            .first()[0]
+        )
+        state.release(keep_last=2)
+        if change is not None and change < tolerance:
             break
     rank_order = Window.orderBy(F.col("r").desc(), F.col("node").asc())
     return ranks.select(
