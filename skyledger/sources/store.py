@@ -8,6 +8,7 @@ lineage. Parquet overwrite is idempotent but not atomic; versioned tables
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from skyledger.session import work_folder
 
+log = logging.getLogger(__name__)
+
 
 class TableStore:
     """Named tables stored as Parquet folders under ``root``."""
@@ -42,6 +45,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
         self.rows_written[name] = observation.get["rows"]
+        log.info("wrote %d rows to %s", self.rows_written[name], name)
         return self.read(name, df.schema if partition_by else None)
 
     def read(self, name: str, schema=None) -> DataFrame:
