@@ -28,8 +28,12 @@ def spread(df: DataFrame) -> DataFrame:
     slots (a few large unsplittable files) over all of them before CPU-heavy
     work. A scan of many files already has enough splits and is returned as
     it is, with no shuffle added."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 class RawTables:
