@@ -12,21 +12,34 @@ from skyledger.operators import model as M
 from skyledger.operators import profile as PR
 from skyledger.operators import registry as RG
 from skyledger.plans.model import FlightModel
+from skyledger.plans.refresh import ReconciliationError
 from skyledger.sources.seed import publish_code_seed
 from skyledger.sources.store import TableStore
 from skyledger.sources.tables import RawTables
 
 
 def silver_flights(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the typed flight table (one row per raw row) and return it."""
+    """Write the typed flight table (one row per raw row), check its row count
+    against the raw table and return it."""
+    model = FlightModel(spark, folder)
     store = TableStore.scratch(spark, "silver")
-    return store.overwrite(FlightModel(spark, folder).silver_flights, "silver.flights")
+    typed = store.overwrite(model.silver_flights, "silver.flights")
+    raw_rows = model.raw.table("flight_legs").count()
+    if store.rows_written["silver.flights"] != raw_rows:
+        raise ReconciliationError(f"typed flights hold {store.rows_written['silver.flights']} rows, raw {raw_rows}")
+    return typed
 
 
 def silver_airlines(spark: SparkSession, folder: str) -> DataFrame:
-    """Write both airline registries as one labelled table and return it."""
+    """Write both airline registries as one labelled table, check its row count
+    against the two inputs and return it."""
+    model = FlightModel(spark, folder)
     store = TableStore.scratch(spark, "silver")
-    return store.overwrite(FlightModel(spark, folder).silver_airlines, "silver.airlines")
+    typed = store.overwrite(model.silver_airlines, "silver.airlines")
+    expected = model.lookup_sizes["national_airlines"][0] + model.lookup_sizes["foreign_airlines"][0]
+    if store.rows_written["silver.airlines"] != expected:
+        raise ReconciliationError(f"typed airlines hold {store.rows_written['silver.airlines']} rows, inputs {expected}")
+    return typed
 
 
 def silver_airports(spark: SparkSession, folder: str) -> DataFrame:

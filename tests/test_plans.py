@@ -57,3 +57,12 @@ def test_rename_checked_lists_missing_columns(spark):
     assert rename_checked(df, {"Número Voo": "flight_no"}).columns == ["flight_no"]
     with pytest.raises(MissingColumnsError, match="Situação Voo"):
         rename_checked(df, {"Número Voo": "flight_no", "Situação Voo": "status"})
+
+
+def test_hot_keys_are_combined_before_each_shuffle(spark, small_dir):
+    plan = plan_of(P.airport_punctuality(FlightModel(spark, small_dir).report_input(airports=True), "origin"))
+    assert "partial_count" in plan
+    fact_plan = plan_of(FlightModel(spark, small_dir).flight_fact)
+    lines = fact_plan.splitlines()
+    aggregates = [i for i, line in enumerate(lines) if "HashAggregate" in line]
+    assert len(aggregates) >= 2
