@@ -20,7 +20,7 @@ from skyledger.operators.joins import maybe_broadcast
 
 
 def delay_quantiles(
-    wide: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99), accuracy: int = 10_000
+    wide: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99), accuracy: int = 1_000
 ) -> DataFrame:
     """Per airline: exact count of measured departure delays and approximate
     quantiles with rank error at most 1/accuracy; each is a value of the data."""
