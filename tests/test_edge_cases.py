@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from skyledger.operators import conform, model, quality
 from skyledger.operators.model import DuplicateCodeError
