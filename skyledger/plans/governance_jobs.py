@@ -54,8 +54,9 @@ def lineage_upstream_origins(spark: SparkSession, folder: str, prefix: str = PRO
 def column_description_drafts(spark: SparkSession, folder: str) -> DataFrame:
     """Draft descriptions for the project's undocumented columns, for review."""
     raw = RawTables(spark, folder)
+    project = raw.catalog_columns.where(F.col("table_catalog") == F.lit(G.PROJECT_CATALOG))
     gaps = G.undocumented_columns(raw.catalog_columns).join(
-        raw.catalog_columns.select("table_schema", "table_name", "column_name", "data_type"),
+        project.select("table_schema", "table_name", "column_name", "data_type"),
         ["table_schema", "table_name", "column_name"],
     )
     return draft_descriptions(gaps, value_profiles(raw.flight_legs))
