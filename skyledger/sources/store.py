@@ -46,7 +46,9 @@ class TableStore:
         writer.parquet(self.path(name))
         self.rows_written[name] = observation.get["rows"]
         log.info("wrote %d rows to %s", self.rows_written[name], name)
-        return self.read(name, df.schema if partition_by else None)
+        if partition_by:
+            return self.read(name, df.schema).select(*df.columns)
+        return self.read(name)
 
     def read(self, name: str, schema=None) -> DataFrame:
         reader = self.spark.read
