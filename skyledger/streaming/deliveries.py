@@ -21,7 +21,7 @@ failure rewrites exactly that batch's output, so nothing is lost or doubled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -121,11 +121,18 @@ class FactUpsert:
         return hourly_view(spark.read.parquet(self.hourly_path))
 
 
+def hour_start(ts: str) -> Column:
+    """The wall-clock hour starting at or before a ``timestamp_ntz``, built from
+    its fields so no session time zone (or daylight-saving shift) is involved."""
+    c = F.col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def hourly_partials(legs: DataFrame) -> DataFrame:
     """Per scheduled clock hour, additive sums over the given distinct legs."""
     return (
         legs.where(F.col("sched_dep").isNotNull())
-        .groupBy(F.date_trunc("hour", F.col("sched_dep")).cast("timestamp_ntz").alias("window_start"))
+        .groupBy(hour_start("sched_dep").alias("window_start"))
         .agg(
             F.count(F.lit(1)).alias("legs"),
             F.sum("dep_delay_min").cast("long").alias("delay_sum"),
