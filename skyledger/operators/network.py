@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import MAX_BROADCAST_ROWS, maybe_broadcast
 from skyledger.session import IterationState, materialize
 
 
@@ -91,20 +90,18 @@ def hub_scores(
     )
     n = nodes.count()
     tolerance = relative_error * (1 - damping) ** 2 / (damping * n * n)
-    # Node-sized tables (ranks, per-node flow) are broadcast when the node
-    # count, just measured, is within the bound.
-    small = n <= MAX_BROADCAST_ROWS
     everything = Window.partitionBy()
 
+    # Steps join through shuffles rather than broadcasts: a broadcast inside a
+    # chain of steps runs as its own blocking job per step, while shuffles of
+    # these node- and route-sized tables pipeline within one job.
     def step(ranks: DataFrame) -> DataFrame:
         flow = (
-            transitions.join(maybe_broadcast(ranks, small), transitions["src"] == ranks["node"])
+            transitions.join(ranks, transitions["src"] == ranks["node"])
             .groupBy(F.col("dst").alias("node"))
             .agg((F.sum(F.col("r") * F.col("p")) * damping).alias("a"))
         )
-        attracted = nodes.join(maybe_broadcast(flow, small), "node", "left").select(
-            "node", F.coalesce("a", F.lit(0.0)).alias("a")
-        )
+        attracted = nodes.join(flow, "node", "left").select("node", F.coalesce("a", F.lit(0.0)).alias("a"))
         return attracted.select("node", (F.col("a") + (1.0 - F.sum("a").over(everything)) / n).alias("r"))
 
     ranks = nodes.withColumn("r", F.lit(1.0 / n))
