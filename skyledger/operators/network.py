@@ -26,31 +26,43 @@ def route_links(flights: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def connected_components(links: DataFrame, max_iterations: int = 1000, steps_per_job: int = 3) -> DataFrame:
     """Label every airport with the smallest code of its component (undirected
-    links), by iterated minimum-label propagation, and count component sizes."""
+    links), by iterated minimum-label propagation, and count component sizes.
+
+    ``steps_per_job`` propagation steps run as one Spark job; labels only ever
+    decrease, so a step that changes nothing has reached the fixed point."""
     pairs = links.select("src", "dst")
-    state = IterationState()
+    state = IterationState(every=2)
     undirected = materialize(
         pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     )
-    labels = state.keep(undirected.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_iterations):
+    labels = materialize(undirected.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
+
+    def step(current: DataFrame) -> DataFrame:
         offered = (
-            undirected.join(labels, undirected["src"] == labels["node"])
+            undirected.join(current, undirected["src"] == current["node"])
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("offer"))
         )
-        updated = labels.join(offered, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"),
+        return current.join(offered, "node", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
+        )
+
+    done = 0
+    while done < max_iterations:
+        for _ in range(steps_per_job - 1):
+            labels = step(labels)
+        before = labels
+        labels = state.keep(step(before))
+        done += steps_per_job
+        settled = (
+            labels.join(before.withColumnRenamed("label", "old"), "node")
+            .where(F.col("label") < F.col("old"))
+            .isEmpty()
         )
-        updated = state.keep(updated)
-        done = updated.where("changed").isEmpty()
-        labels = updated.drop("changed")
-        state.release(keep_last=3)
-        if done:
+        state.release(keep_last=2)
+        if settled:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
