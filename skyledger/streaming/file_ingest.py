@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.sources.ingest import FLIGHT_RAW_COLUMNS, read_flight_files
+from skyledger.sources.store import path_exists
 
 
 def landed_files(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -36,6 +37,8 @@ class FileIngest:
         self.table_path = table_path
 
     def loaded_names(self, spark: SparkSession, before_batch: int) -> set[str]:
+        if path_exists(self.table_path) is False:
+            return set()
         try:
             table = spark.read.parquet(self.table_path)
         except Exception:
