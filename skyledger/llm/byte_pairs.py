@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -108,6 +110,36 @@ class BytePairs:
         return out
 
 
+class MergedWords:
+    """Pre-tokens merged so far, with their ids as bytes. The table starts
+    afresh when it holds ``limit`` of them, so its memory is bounded."""
+
+    def __init__(self, pairs: BytePairs, limit: int = 1_000_000):
+        self.pairs = pairs
+        self.limit = limit
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, part: str) -> bytes:
+        known = self.known
+        found = self.pairs.pattern.findall(part)
+        ids = list(map(known.get, found))
+        if None in ids:
+            if len(known) > self.limit:
+                known.clear()
+            for i, word in enumerate(found):
+                if ids[i] is None:
+                    ids[i] = array("i", self.pairs.merge(word.encode())).tobytes()
+                    if len(word) < 100:
+                        known[word] = ids[i]
+        return b"".join(ids)
+
+
+@lru_cache(maxsize=1)
+def _merged_words(path: str, pattern: str) -> MergedWords:
+    """Kept by a Python worker from task to task."""
+    return MergedWords(BytePairs.load(path, pattern))
+
+
 def ship(spark: SparkSession, path: str) -> str:
     """Hand a small model file to every executor; return the name it has there."""
     spark.sparkContext.addFile(path)
@@ -124,22 +156,8 @@ def encode_texts(documents: DataFrame, ranks_path: str, pattern: str = PATTERN)
     name = ship(documents.sparkSession, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs.load(SparkFiles.get(name), pattern)
-        words = PieceTable(lambda found: [_encode(x) for x in found])
-        merged: dict[str, list[int]] = {}
-
-        def _encode(part: str) -> bytes:
-            ids: list[int] = []
-            for word in pairs.pattern.findall(part):
-                if (known := merged.get(word)) is None:
-                    known = pairs.merge(word.encode())
-                    if len(merged) > 400_000:
-                        merged.clear()
-                    if len(word) < 100:
-                        merged[word] = known
-                ids += known
-            return np.array(ids, np.int32).tobytes()
-
+        merged = _merged_words(SparkFiles.get(name), pattern)
+        words = PieceTable(lambda parts: list(map(merged.encode, parts)), limit=400_000)
         for batch in batches:
             for start, end in blocks(batch.column("text"), 4 << 20):
                 part = batch.slice(start, end - start)
