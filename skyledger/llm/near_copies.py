@@ -153,14 +153,15 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float = SIMILARITY)
 
 
 def _agreement(a: str, b: str):
-    """Share of slots in which the sketches in columns ``a`` and ``b`` agree."""
+    """Similarity by the sketches in columns ``a`` and ``b``. Four bits of
+    different keys are the same in one of sixteen slots, which is taken off."""
     ones = F.lit(0x1111111111111111)
     differ = F.lit(0)
     for i in range(SLOTS // 16):
         x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
         x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
         differ = differ + F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(ones))
-    return 1 - differ / SLOTS
+    return 1 - differ / SLOTS * (16 / 15)
 
 
 def near_copies(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -184,7 +185,7 @@ def near_copies(documents: DataFrame, similarity: float = SIMILARITY) -> DataFra
         # One text stands for all its exact copies.
         lone = signed.join(copies.where("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
         entries = lone.select("doc_id", F.posexplode("bands").alias("band", "value")).select(
-            F.xxhash64("band", "value").alias("bucket"), "doc_id"
+            F.xxhash64("band", "value").alias("bucket"), "band", "doc_id"
         )
         sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
         shared = scratch.store(entries.join(sizes, "bucket"), "shared")
@@ -199,18 +200,21 @@ def near_copies(documents: DataFrame, similarity: float = SIMILARITY) -> DataFra
         links = scratch.store(similar_pairs(stars, texts, similarity), "star_links")
         grouped = scratch.store(connected_components(links.select("a", "b"), scratch, "stars"), "grouped")
 
-        placed = shared.select("bucket", "doc_id").join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "bucket", "doc_id", F.coalesce("root", "doc_id").alias("root")
+        placed = shared.select("bucket", "band", "doc_id").join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "bucket", "band", "doc_id", F.coalesce("root", "doc_id").alias("root")
         )
         mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
-        open_ = scratch.store(
-            placed.join(mixed, "bucket").join(signed.select("doc_id", "sketch").dropDuplicates(["doc_id"]), "doc_id"), "open"
-        )
-        left = open_.select("bucket", F.col("doc_id").alias("a"), F.col("root").alias("root_a"), F.col("sketch").alias("sketch_a"))
-        right = open_.select("bucket", F.col("doc_id").alias("b"), F.col("root").alias("root_b"), F.col("sketch").alias("sketch_b"))
-        close = _agreement("sketch_a", "sketch_b") >= similarity - SLACK
-        rest = left.join(right, (left.bucket == right.bucket) & (F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & close)
-        rest = scratch.store(rest.select("a", "b").distinct(), "rest")
+        signs = signed.select("doc_id", F.struct("bands", "sketch").alias("sign")).dropDuplicates(["doc_id"])
+        open_ = scratch.store(placed.join(mixed, "bucket").join(signs, "doc_id"), "open")
+        left = open_.select("bucket", "band", F.col("doc_id").alias("a"), F.col("root").alias("root_a"), F.col("sign").alias("sign_a"))
+        right = open_.select("bucket", F.col("doc_id").alias("b"), F.col("root").alias("root_b"), F.col("sign").alias("sign_b"))
+        apart = (F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b"))
+        close = _agreement("sign_a.sketch", "sign_b.sketch") >= similarity - SLACK
+        # A pair that shares several bands comes from the first of them only.
+        bands_agree = F.zip_with("sign_a.bands", "sign_b.bands", lambda x, y: x == y)
+        first = F.array_position(bands_agree, True) == F.col("band") + 1
+        rest = left.join(right, (left.bucket == right.bucket) & apart & close & first).select("a", "b")
+        rest = scratch.store(rest, "rest")
         more = scratch.store(similar_pairs(rest, texts, similarity), "more_links")
         joined = connected_components(links.select("a", "b").unionAll(more.select("a", "b")), scratch, "all")
         result = (
