@@ -114,7 +114,7 @@ class MergedWords:
     """Pre-tokens merged so far, with their ids as bytes. The table starts
     afresh when it holds ``limit`` of them, so its memory is bounded."""
 
-    def __init__(self, pairs: BytePairs, limit: int = 1_000_000):
+    def __init__(self, pairs: BytePairs, limit: int = 400_000):
         self.pairs = pairs
         self.limit = limit
         self.known: dict[str, bytes] = {}
@@ -157,7 +157,7 @@ def encode_texts(documents: DataFrame, ranks_path: str, pattern: str = PATTERN)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged = _merged_words(SparkFiles.get(name), pattern)
-        words = PieceTable(lambda parts: list(map(merged.encode, parts)), limit=400_000)
+        words = PieceTable(lambda parts: list(map(merged.encode, parts)), limit=200_000)
         for batch in batches:
             for start, end in blocks(batch.column("text"), 4 << 20):
                 part = batch.slice(start, end - start)

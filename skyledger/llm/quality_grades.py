@@ -25,7 +25,7 @@ from skyledger.sources.tables import read_table
 TOXIC, POOR, GOOD = 0, 1, 2
 BUCKETS = 1 << 22
 #: At most so many rated documents are used to fit the weights.
-RATED_SAMPLE = 20_000
+RATED_SAMPLE = 15_000
 #: Features of fewer rated documents than this get no weight.
 LEAST_DOCUMENTS = 8
 #: Price of a weight's size, against the mean log-likelihood of a document.
@@ -73,10 +73,9 @@ class OrdinalModel:
         """Fit by gradient steps (Adam) on the mean log-likelihood of the
         grades. Weights pay for their size, so that words which say nothing
         about quality have next to none, however long a text is."""
-        buckets, at, documents = np.unique(bucket, return_inverse=True, return_counts=True)
-        common = documents >= LEAST_DOCUMENTS
-        place = np.cumsum(common) - 1
-        row, at, buckets = row[common[at]], place[at[common[at]]], buckets[common]
+        common = np.bincount(bucket, minlength=BUCKETS) >= LEAST_DOCUMENTS
+        buckets, known = np.flatnonzero(common), common[bucket]
+        row, at = row[known], (np.cumsum(common, dtype=np.int32) - 1)[bucket[known]]
         n, levels = len(grades), max(GOOD, int(grades.max(initial=0)))
         above = [(np.bincount(np.minimum(grades, levels), minlength=levels + 1)[k + 1 :].sum() + 0.5) / (n + 1) for k in range(levels)]
         start = np.log(1 / np.array(above) - 1)
@@ -146,7 +145,7 @@ def fit_grades(documents: DataFrame, ratings: DataFrame, sample: int = RATED_SAM
 
     rows = rated.mapInArrow(run, "grade int, features binary").collect()
     found = [np.frombuffer(r.features, np.int32) for r in rows]
-    row = np.repeat(np.arange(len(rows)), [len(x) for x in found])
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(x) for x in found])
     return OrdinalModel.fit(row, np.concatenate([*found, np.zeros(0, np.int32)]), np.array([r.grade for r in rows], np.int64))
 
 
