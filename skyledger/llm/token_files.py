@@ -4,7 +4,8 @@ One record holds one document:
 
     length of the payload       8 bytes
     masked checksum of those    4 bytes
-    payload                     document id (8 bytes), then 4 bytes for each id
+    payload                     document id (8 bytes), size of a token id (1
+                                byte: 2 or 4), then the token ids
     masked checksum of it       4 bytes
     end mark                    1 byte, a line feed
 
@@ -21,7 +22,8 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -50,14 +52,14 @@ def masked_checksum(data: bytes) -> int:
     return ((crc >> 15 | crc << 17) + _MASK) & 0xFFFFFFFF
 
 
-def frame(doc_id: int, ids: bytes) -> bytes:
-    """One record without its end mark; ``ids`` are 4 bytes each."""
-    payload = struct.pack("<q", doc_id) + ids
+def frame(doc_id: int, ids: bytes, width: int) -> bytes:
+    """One record without its end mark; ``ids`` are ``width`` bytes each."""
+    payload = struct.pack("<qB", doc_id, width) + ids
     length = struct.pack("<Q", len(payload))
     return b"".join([length, struct.pack("<I", masked_checksum(length)), payload, struct.pack("<I", masked_checksum(payload))])
 
 
-def records(data: memoryview) -> Iterator[tuple[int, int, int, memoryview]]:
+def records(data: memoryview) -> Iterator[tuple[int, int, int, np.ndarray]]:
     """(offset, n_bytes, doc_id, ids) of every record of a file."""
     at = 0
     while at < len(data):
@@ -68,25 +70,50 @@ def records(data: memoryview) -> Iterator[tuple[int, int, int, memoryview]]:
         payload = data[at + _HEAD.size : end]
         if struct.unpack_from("<I", data, end)[0] != masked_checksum(payload):
             raise DamagedRecord(f"the checksum of the record at offset {at} doesn't fit")
-        yield at, end + 5 - at, struct.unpack_from("<q", payload)[0], payload[8:]
+        doc_id, width = struct.unpack_from("<qB", payload)
+        yield at, end + 5 - at, doc_id, np.frombuffer(payload[9:], f"<u{width}")
         at = end + 5
 
 
-def encode_documents(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """(doc_id, ids): the token ids of whole texts, each followed by
-    ``end_id``, 4 bytes an id. A null text counts as empty."""
-    name = ship(documents.sparkSession, tokenizer_path)
+#: A character that the tokenizer always makes a token of its own when it
+#: stands between a visible character and a space.
+_BETWEEN = "\r"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(SparkFiles.get(name))
+@lru_cache(maxsize=1)
+def _encoded_parts(path: str, width: int) -> PieceTable:
+    """Kept by a Python worker from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    mark = tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
+
+    def apart(parts: Sequence[str]) -> list[bytes]:
+        return [np.array(x.ids, f"<u{width}").tobytes() for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+    def encode(parts: Sequence[str]) -> list[bytes]:
+        """All parts in one call, which is faster, if the mark tells them apart."""
+        if len(parts) < 2 or len(mark) != 1 or any(_BETWEEN in part or not part or part[-1].isspace() for part in parts):
+            return apart(parts)
+        ids = np.array(tokenizer.encode_batch_fast([_BETWEEN.join(parts)], add_special_tokens=False)[0].ids, f"<u{width}")
+        cuts = np.flatnonzero(ids == mark[0])
+        if len(cuts) != len(parts) - 1:
+            return apart(parts)
+        data, starts = ids.tobytes(), [0, *(cuts + 1).tolist()]
+        return [data[start * width : end * width] for start, end in zip(starts, [*cuts.tolist(), len(ids)])]
 
-        def encode(parts: list[str]) -> list[bytes]:
-            return [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+    return PieceTable(encode, limit=700_000)
 
-        table, end = PieceTable(encode), struct.pack("<I", end_id)
+
+def encode_documents(documents: DataFrame, tokenizer_path: str, end_id: int, width: int = 2) -> DataFrame:
+    """(doc_id, ids): the token ids of whole texts, each followed by
+    ``end_id``, in ``width`` bytes an id: 2 for vocabularies of up to 65,536
+    tokens, or else 4. A null text counts as empty."""
+    name = ship(documents.sparkSession, tokenizer_path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, end = _encoded_parts(SparkFiles.get(name), width), end_id.to_bytes(width, "little")
         for batch in batches:
             for first, last in blocks(batch.column("text"), 4 << 20):
                 part = batch.slice(first, last - first)
@@ -96,7 +123,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, end_id: int) ->
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
 
 
-def write_records(encoded: DataFrame, ids: DataFrame, path: str, documents_per_file: int = 10_000) -> None:
+def write_records(encoded: DataFrame, ids: DataFrame, path: str, width: int = 2, documents_per_file: int = 10_000) -> None:
     """Write ``encoded`` (doc_id, ids) as record files in the folder ``path``.
 
     ``ids`` holds the doc_id of every row, cheap to read; it sets the ranges
@@ -111,7 +138,7 @@ def write_records(encoded: DataFrame, ids: DataFrame, path: str, documents_per_f
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_id = batch.column("doc_id").to_numpy()
-            framed = [frame(int(i), x.as_buffer()) for i, x in zip(doc_id, batch.column("ids"))]
+            framed = [frame(int(i), x.as_py(), width) for i, x in zip(doc_id, batch.column("ids"))]
             part = pa.array(np.searchsorted(bounds, doc_id, side="left"), pa.int32())
             yield pa.RecordBatch.from_arrays([part, batch.column("doc_id"), pa.array(framed, pa.binary())], ["part", "doc_id", "record"])
 
@@ -133,7 +160,7 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for name, content in zip(batch.column("path").to_pylist(), batch.column("content")):
                 rows = [
-                    (name.rpartition("/")[2], doc_id, offset, size, len(ids) // 4, zlib.crc32(ids))
+                    (name.rpartition("/")[2], doc_id, offset, size, len(ids), zlib.crc32(ids.astype("<u4")))
                     for offset, size, doc_id, ids in records(memoryview(content.as_buffer()))
                 ]
                 if rows:
