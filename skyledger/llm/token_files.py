@@ -103,46 +103,38 @@ def _encoded_parts(path: str, width: int) -> PieceTable:
         data, starts = ids.tobytes(), [0, *(cuts + 1).tolist()]
         return [data[start * width : end * width] for start, end in zip(starts, [*cuts.tolist(), len(ids)])]
 
-    return PieceTable(encode, limit=700_000)
+    return PieceTable(encode, limit=600_000)
 
 
-def encode_documents(documents: DataFrame, tokenizer_path: str, end_id: int, width: int = 2) -> DataFrame:
-    """(doc_id, ids): the token ids of whole texts, each followed by
-    ``end_id``, in ``width`` bytes an id: 2 for vocabularies of up to 65,536
-    tokens, or else 4. A null text counts as empty."""
-    name = ship(documents.sparkSession, tokenizer_path)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, end = _encoded_parts(SparkFiles.get(name), width), end_id.to_bytes(width, "little")
-        for batch in batches:
-            for first, last in blocks(batch.column("text"), 4 << 20):
-                part = batch.slice(first, last - first)
-                ids = [b"".join([*table.parts(text)[1], end]) if text else end for text in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+def write_records(
+    documents: DataFrame, tokenizer_path: str, end_id: int, path: str, width: int = 2, documents_per_file: int = 10_000
+) -> None:
+    """Encode whole texts (doc_id, text), each followed by ``end_id``, and
+    write them as record files in the folder ``path``.
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
-
-
-def write_records(encoded: DataFrame, ids: DataFrame, path: str, width: int = 2, documents_per_file: int = 10_000) -> None:
-    """Write ``encoded`` (doc_id, ids) as record files in the folder ``path``.
-
-    ``ids`` holds the doc_id of every row, cheap to read; it sets the ranges
-    of ids that the files cover. Rows with a null doc_id are left out. Files
+    ``width`` is the size of a token id: 2 bytes for vocabularies of up to
+    65,536 tokens, or else 4. A null text counts as empty. Rows with a null
+    doc_id are left out; rows that repeat a doc_id each have a record. Files
     are committed by Spark's writer, so a repeated task leaves no second copy.
     """
-    rows = ids.where("doc_id IS NOT NULL")
+    name = ship(documents.sparkSession, tokenizer_path)
+    rows = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     files = max(1, -(-rows.count() // documents_per_file))
     cuts = rows.agg(F.percentile_approx("doc_id", [i / files for i in range(1, files)], 100 * files)).first()[0] if files > 1 else []
     bounds = np.unique(np.array(cuts or [], np.int64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, end = _encoded_parts(SparkFiles.get(name), width), end_id.to_bytes(width, "little")
         for batch in batches:
-            doc_id = batch.column("doc_id").to_numpy()
-            framed = [frame(int(i), x.as_py(), width) for i, x in zip(doc_id, batch.column("ids"))]
-            part = pa.array(np.searchsorted(bounds, doc_id, side="left"), pa.int32())
-            yield pa.RecordBatch.from_arrays([part, batch.column("doc_id"), pa.array(framed, pa.binary())], ["part", "doc_id", "record"])
+            for first, last in blocks(batch.column("text"), 4 << 20):
+                part = batch.slice(first, last - first)
+                doc_id = part.column("doc_id").to_numpy()
+                ids = (b"".join([*table.parts(text)[1], end]) if text else end for text in part.column("text").to_pylist())
+                framed = pa.array([frame(int(i), x, width) for i, x in zip(doc_id, ids)], pa.binary())
+                of_file = pa.array(np.searchsorted(bounds, doc_id, side="left"), pa.int32())
+                yield pa.RecordBatch.from_arrays([of_file, part.column("doc_id"), framed], ["part", "doc_id", "record"])
 
-    framed = encoded.where("doc_id IS NOT NULL").mapInArrow(run, "part int, doc_id long, record binary")
+    framed = rows.mapInArrow(run, "part int, doc_id long, record binary")
     (
         framed.repartitionById(len(bounds) + 1, "part")
         .sortWithinPartitions("doc_id", "record")
@@ -189,6 +181,6 @@ def tokenized_corpus(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     with Scratch(spark, "token_files") as scratch:
         path = scratch.folder("records")
-        write_records(encode_documents(documents, tokenizer_file("byte_bpe_50k.json"), end_id=2), documents.select("doc_id"), path)
+        write_records(documents, tokenizer_file("byte_bpe_50k.json"), 2, path)
         index = scratch.store(read_index(spark, path), "index", keep=True)
     return token_positions(index).select("doc_id", "start", "n_tokens", "ids_crc32", "file", "offset")
