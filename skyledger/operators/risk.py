@@ -17,7 +17,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -164,9 +163,12 @@ class RiskModel:
         """The leg key (and ``keep`` columns) with the predicted probability of
         arriving late."""
         encoded = self.encoding.transform(legs, out_of_fold=False)
-        return self.model.transform(encoded).select(
-            *LEG_KEY, *keep, vector_to_array("probability")[1].cast("double").alias("late_probability")
-        )
+        regression = self.model.stages[-1]
+        # A plain expression: the plan holds numbers only, not the fitted model.
+        score = F.lit(float(regression.intercept))
+        for name, weight in zip(self.encoding.features, regression.coefficients.toArray()):
+            score = score + F.lit(float(weight)) * F.col(f"te_{name}")
+        return encoded.select(*LEG_KEY, *keep, (1 / (1 + F.exp(-score))).alias("late_probability"))
 
 
 def fit_risk_model(train: DataFrame) -> RiskModel:

@@ -9,7 +9,6 @@ lineage. Parquet overwrite is idempotent but not atomic; versioned tables
 from __future__ import annotations
 
 import logging
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,15 +19,6 @@ from skyledger.session import work_folder
 log = logging.getLogger(__name__)
 
 
-def path_exists(path: str) -> bool | None:
-    """Whether a table folder exists: answered for local paths, None (unknown)
-    for remote storage, where callers try the read instead."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local:
-        return None
-    return os.path.exists(local)
-
-
 class TableStore:
     """Named tables stored as Parquet folders under ``root``."""
 

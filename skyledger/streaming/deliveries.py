@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.config import DEFAULT_POLICY, LEG_KEY, PunctualityPolicy
 from skyledger.operators import conform, model, quality
-from skyledger.sources.store import path_exists
+from skyledger.sources.paths import path_exists
 
 HOURLY_SUMS = ("legs", "delay_sum", "delay_count", "on_time", "on_time_known")
 
@@ -55,12 +55,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[st
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    if path_exists(path) is False:
-        return None
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return None
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
 
 
 class FactUpsert:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.sources.ingest import FLIGHT_RAW_COLUMNS, read_flight_files
-from skyledger.sources.store import path_exists
+from skyledger.sources.paths import path_exists
 
 
 def landed_files(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -35,16 +35,14 @@ class FileIngest:
 
     def __init__(self, table_path: str):
         self.table_path = table_path
+        self.log_path = f"{table_path.rstrip('/')}_files"
 
     def loaded_names(self, spark: SparkSession, before_batch: int) -> set[str]:
-        if path_exists(self.table_path) is False:
+        """Names of the files that earlier batches loaded, from a small log."""
+        if not path_exists(spark, self.log_path):
             return set()
-        try:
-            table = spark.read.parquet(self.table_path)
-        except Exception:
-            return set()
-        earlier = table.where(F.col("batch_id") < before_batch).select("source_file").distinct()
-        return {r[0] for r in earlier.collect()}
+        log = spark.read.schema("source_file string, batch_id long").parquet(self.log_path)
+        return {r[0] for r in log.where(F.col("batch_id") < before_batch).select("source_file").distinct().collect()}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -53,14 +51,16 @@ class FileIngest:
         todo = [p for p in paths if posixpath.basename(p) not in done]
         if not todo:
             return
-        rows = read_flight_files(spark, todo)
-        (
-            rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.table_path)
-        )
+        names = spark.createDataFrame([(posixpath.basename(p),) for p in todo], "source_file string").coalesce(1)
+        # The log comes last: a batch that fails before it is loaded again whole.
+        for rows, path in ((read_flight_files(spark, todo), self.table_path), (names, self.log_path)):
+            (
+                rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(path)
+            )
 
     def table(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.table_path).select(*FLIGHT_RAW_COLUMNS)
