@@ -26,12 +26,13 @@ def route_links(flights: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame, max_iterations: int = 1000, steps_per_job: int = 3) -> DataFrame:
+def connected_components(links: DataFrame, steps_per_job: int = 3) -> DataFrame:
     """Label every airport with the smallest code of its component (undirected
     links), by iterated minimum-label propagation, and count component sizes.
 
-    ``steps_per_job`` propagation steps run as one Spark job; labels only ever
-    decrease, so a step that changes nothing has reached the fixed point."""
+    ``steps_per_job`` propagation steps run as one Spark job. Each row carries
+    its label from before the job; labels only ever decrease, so a job that
+    changes none has reached the fixed point."""
     pairs = links.select("src", "dst")
     state = IterationState(every=2)
     undirected = materialize(
@@ -46,24 +47,19 @@ def connected_components(links: DataFrame, max_iterations: int = 1000, steps_per
             .agg(F.min("label").alias("offer"))
         )
         return current.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
+            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"), "old"
         )
 
-    done = 0
-    while done < max_iterations:
-        for _ in range(steps_per_job - 1):
+    settled = False
+    while not settled:
+        labels = labels.withColumn("old", F.col("label"))
+        for _ in range(steps_per_job):
             labels = step(labels)
-        before = labels
-        labels = state.keep(step(before))
-        done += steps_per_job
-        settled = (
-            labels.join(before.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") < F.col("old"))
-            .isEmpty()
-        )
+        labels = state.keep(labels)
+        settled = labels.where(F.col("label") < F.col("old")).isEmpty()
         state.release(keep_last=2)
-        if settled:
-            break
+    labels = materialize(labels.select("node", "label"))
+    state.close()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("airport_icao"), F.col("label").alias("component_id"), "component_size"
@@ -74,7 +70,6 @@ def hub_scores(
     links: DataFrame,
     damping: float = 0.85,
     relative_error: float = 1e-7,
-    max_iterations: int = 1000,
     steps_per_job: int = 5,
 ) -> DataFrame:
     """Weighted PageRank: r(v) = (1-d)/N + d * (sum_o r(o) w(o,v)/W(o) + S/N),
@@ -101,7 +96,7 @@ def hub_scores(
         links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node"))).distinct()
     )
     n = nodes.count()
-    tolerance = relative_error * (1 - damping) ** 2 / (damping * n * n)
+    tolerance = relative_error * (1 - damping) ** 2 / (damping * max(n, 1) ** 2)
     everything = Window.partitionBy()
 
     # Steps join through shuffles rather than broadcasts: a broadcast inside a
@@ -113,25 +108,19 @@ def hub_scores(
             .groupBy(F.col("dst").alias("node"))
             .agg((F.sum(F.col("r") * F.col("p")) * damping).alias("a"))
         )
-        attracted = nodes.join(flow, "node", "left").select("node", F.coalesce("a", F.lit(0.0)).alias("a"))
-        return attracted.select("node", (F.col("a") + (1.0 - F.sum("a").over(everything)) / n).alias("r"))
+        attracted = ranks.join(flow, "node", "left").select("node", F.coalesce("a", F.lit(0.0)).alias("a"), F.col("r").alias("old"))
+        return attracted.select("node", (F.col("a") + (1.0 - F.sum("a").over(everything)) / n).alias("r"), "old")
 
-    ranks = nodes.withColumn("r", F.lit(1.0 / n))
-    done = 0
-    while done < max_iterations:
-        for _ in range(steps_per_job - 1):
+    ranks = nodes.withColumn("r", F.lit(1.0 / max(n, 1)))
+    change = None
+    while n and (change is None or change >= tolerance):
+        for _ in range(steps_per_job):
             ranks = step(ranks)
-        before = ranks
-        ranks = state.keep(step(before))
-        done += steps_per_job
-        change = (
-            ranks.join(before.withColumnRenamed("r", "old"), "node")
-            .agg(F.max(F.abs(F.col("r") - F.col("old"))))
-            .first()[0]
-        )
+        ranks = state.keep(ranks)
+        change = ranks.agg(F.max(F.abs(F.col("r") - F.col("old")))).first()[0]
         state.release(keep_last=2)
-        if change is not None and change < tolerance:
-            break
+    ranks = materialize(ranks.select("node", "r"))
+    state.close()
     rank_order = Window.orderBy(F.col("r").desc(), F.col("node").asc())
     return ranks.select(
         F.col("node").alias("airport_icao"),
