@@ -78,12 +78,12 @@ def hub_scores(
     Each step computes a(v) = d * sum_o r(o) w(o,v)/W(o) and sets
     r(v) = a(v) + (1 - sum a)/N, the same update because scores always sum to
     one; the sum is a window over the node table (bounded by the number of
-    airports), so ``steps_per_job`` steps run as one Spark job and only the
-    largest change of the last step reaches the driver.
+    airports), so ``steps_per_job`` steps (k) run as one Spark job and only the
+    largest change since the job before reaches the driver.
 
     Iteration stops once every score is provably within ``relative_error`` of
-    the fixed point: the L1 distance to it is at most d/(1-d) times the L1
-    change of the last step, that change is at most N times the largest
+    the fixed point: the L1 distance to it is at most d^k/(1-d^k) times the L1
+    change of the last k steps, that change is at most N times the largest
     single change, and every score is at least (1-d)/N.
     """
     state = IterationState(every=2)
@@ -96,7 +96,8 @@ def hub_scores(
         links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node"))).distinct()
     )
     n = nodes.count()
-    tolerance = relative_error * (1 - damping) ** 2 / (damping * max(n, 1) ** 2)
+    shrink = damping**steps_per_job
+    tolerance = relative_error * (1 - damping) * (1 - shrink) / (shrink * max(n, 1) ** 2)
     everything = Window.partitionBy()
 
     # Steps join through shuffles rather than broadcasts: a broadcast inside a
@@ -108,15 +109,16 @@ def hub_scores(
             .groupBy(F.col("dst").alias("node"))
             .agg((F.sum(F.col("r") * F.col("p")) * damping).alias("a"))
         )
-        attracted = ranks.join(flow, "node", "left").select("node", F.coalesce("a", F.lit(0.0)).alias("a"), F.col("r").alias("old"))
-        return attracted.select("node", (F.col("a") + (1.0 - F.sum("a").over(everything)) / n).alias("r"), "old")
+        attracted = nodes.join(flow, "node", "left").select("node", F.coalesce("a", F.lit(0.0)).alias("a"))
+        return attracted.select("node", (F.col("a") + (1.0 - F.sum("a").over(everything)) / n).alias("r"))
 
     ranks = nodes.withColumn("r", F.lit(1.0 / max(n, 1)))
     change = None
     while n and (change is None or change >= tolerance):
+        before = ranks.select("node", F.col("r").alias("old"))
         for _ in range(steps_per_job):
             ranks = step(ranks)
-        ranks = state.keep(ranks)
+        ranks = state.keep(ranks.join(before, "node"))
         change = ranks.agg(F.max(F.abs(F.col("r") - F.col("old")))).first()[0]
         state.release(keep_last=2)
     ranks = materialize(ranks.select("node", "r"))
