@@ -203,12 +203,16 @@ def near_copies(documents: DataFrame, similarity: float = SIMILARITY) -> DataFra
         placed = shared.select("bucket", "band", "doc_id").join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
             "bucket", "band", "doc_id", F.coalesce("root", "doc_id").alias("root")
         )
-        mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
+        # Most texts of a bucket are in one group by now. Only the others need
+        # a partner, so the group's texts aren't held against each other.
+        groups = placed.groupBy("bucket", "root").agg(F.count("*").alias("size")).groupBy("bucket")
+        mixed = groups.agg(F.count("*").alias("groups"), F.max(F.struct("size", "root")).alias("most")).where("groups > 1")
+        mixed = mixed.select("bucket", F.col("most.root").alias("main"))
         signs = signed.select("doc_id", F.struct("bands", "sketch").alias("sign")).dropDuplicates(["doc_id"])
         open_ = scratch.store(placed.join(mixed, "bucket").join(signs, "doc_id"), "open")
-        left = open_.select("bucket", "band", F.col("doc_id").alias("a"), F.col("root").alias("root_a"), F.col("sign").alias("sign_a"))
-        right = open_.select("bucket", F.col("doc_id").alias("b"), F.col("root").alias("root_b"), F.col("sign").alias("sign_b"))
-        apart = (F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b"))
+        left = open_.select("bucket", "band", "main", F.col("doc_id").alias("a"), F.col("root").alias("root_a"), F.col("sign").alias("sign_a"))
+        right = open_.where("root != main").select("bucket", F.col("doc_id").alias("b"), F.col("root").alias("root_b"), F.col("sign").alias("sign_b"))
+        apart = (F.col("root_a") != F.col("root_b")) & ((F.col("root_a") == F.col("main")) | (F.col("a") < F.col("b")))
         close = _agreement("sign_a.sketch", "sign_b.sketch") >= similarity - SLACK
         # A pair that shares several bands comes from the first of them only.
         bands_agree = F.zip_with("sign_a.bands", "sign_b.bands", lambda x, y: x == y)
