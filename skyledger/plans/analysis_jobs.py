@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import estimates as E
@@ -42,13 +41,13 @@ def approx_top_routes(spark: SparkSession, folder: str, share: float = 0.01) ->
 
 
 def route_delay_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Legs far outside their route's usual departure delay. The measured legs
-    are persisted (read twice: for the statistics and for the final join); the
-    per-route statistics (one row per route) are written and broadcast to the
+    """Legs far outside their route's usual departure delay. The narrow
+    measured legs are written once and read twice, for the statistics and for
+    the final join; the per-route statistics (one row per route) are written and broadcast to the
     legs when their count is within the bound, so a hot route causes no skewed
     join."""
-    rows = E.measured_route_delays(FlightModel(spark, folder).report_input()).persist(StorageLevel.MEMORY_AND_DISK)
-    store = TableStore.scratch(spark, "route_stats")
+    store = TableStore.scratch(spark, "route_delays")
+    rows = store.overwrite(E.measured_route_delays(FlightModel(spark, folder).report_input()), "measured_legs")
     stats = store.overwrite(E.route_delay_stats(rows), "route_delay_stats")
     small = store.rows_written["route_delay_stats"] <= MAX_BROADCAST_ROWS
     return E.flag_outliers(rows, stats, broadcast=small)

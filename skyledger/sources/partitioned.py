@@ -5,9 +5,9 @@ folder), so a read filtered on a month touches only that folder (partition
 pruning), and a month can be republished alone: dynamic partition overwrite
 replaces exactly the months present in the new rows.
 
-Rows are not shuffled by month before writing: a month is a large share of
-the data and would land in one task. Each task sorts its own rows by month
-and writes one file per month it holds.
+Rows are rebalanced by month before writing: adaptive execution splits a large
+month over many tasks and merges small ones, so a month has a few files of
+good size instead of one from every task.
 """
 
 from __future__ import annotations
@@ -21,12 +21,12 @@ MONTH_COLUMN = "month_ref"
 
 def write_by_month(df: DataFrame, path: str, column: str = MONTH_COLUMN) -> None:
     """Replace the whole table with ``df``, one folder per month."""
-    df.write.mode("overwrite").partitionBy(column).parquet(path)
+    df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
 
 
 def replace_months(df: DataFrame, path: str, column: str = MONTH_COLUMN) -> None:
     """Replace only the months present in ``df``; other months stay as they are."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
 def read_months(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
