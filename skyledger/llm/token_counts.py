@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -132,6 +133,13 @@ class PieceTransducer:
         return total
 
 
+@lru_cache(maxsize=1)
+def _counted_chunks(path: str) -> PieceTable:
+    """Kept by a Python worker from task to task."""
+    transducer = PieceTransducer.load(path)
+    return PieceTable(lambda parts: [transducer.count(part.replace(" ", SPACE)) for part in parts], opening=" ")
+
+
 def count_tokens(documents: DataFrame, model_path: str, limit: int = 4096) -> DataFrame:
     """(doc_id, n_bytes, n_tokens, over_limit, fitting_chars) of every document.
 
@@ -144,9 +152,7 @@ def count_tokens(documents: DataFrame, model_path: str, limit: int = 4096) -> Da
     name = ship(documents.sparkSession, model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = PieceTransducer.load(SparkFiles.get(name))
-
-        chunks = PieceTable(lambda parts: [transducer.count(part.replace(" ", SPACE)) for part in parts], opening=" ")
+        chunks = _counted_chunks(SparkFiles.get(name))
         for batch in batches:
             for start, end in blocks(batch.column("text"), 4 << 20):
                 part = batch.slice(start, end - start)
