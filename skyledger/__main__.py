@@ -29,7 +29,7 @@ from skyledger.plans import (
     risk_jobs,
 )
 from skyledger.plans.refresh import RawInputs, refresh_flight_platform
-from skyledger.sources.store import TableStore
+from skyledger.sources.versions import VersionedStore
 
 MODULES = (reports, checks, quality_jobs, governance_jobs, analysis_jobs, publish_jobs, risk_jobs)
 
@@ -74,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
 
     flights = sorted(glob.glob(args.flights)) or [args.flights]
     inputs = RawInputs(flights, args.airports, args.national, args.foreign, spark.read.parquet(args.codes))
-    out = refresh_flight_platform(spark, inputs, TableStore(spark, args.store))
+    out = refresh_flight_platform(spark, inputs, VersionedStore(spark, args.store))
     for name, rows in sorted(out.rows.items()):
         print(f"{name}: {rows} rows")
     return 0

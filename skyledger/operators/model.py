@@ -10,7 +10,7 @@ after it. All enrichments are left joins to bounded lookups (see ``joins``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from skyledger.config import (
@@ -141,9 +141,9 @@ def check_unique_codes(codes: DataFrame) -> None:
 
 
 def distinct_legs(flights: DataFrame) -> DataFrame:
-    """One row per distinct eleven-column leg key (NULLs equal), as a hash
-    aggregate with map-side combine."""
-    return flights.select(*LEG_KEY).dropDuplicates()
+    """One row per distinct eleven-column leg key (NULLs equal) with its number
+    of ``copies``, as a hash aggregate with map-side combine."""
+    return flights.groupBy(*LEG_KEY).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def mask_implausible(df: DataFrame, policy: PunctualityPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -186,13 +186,15 @@ def flight_fact(
     stamp: Column | None = None,
     check_codes: bool = True,
     broadcast: bool = False,
+    copies: Observation | None = None,
 ) -> DataFrame:
     """One row per distinct leg with airline and code descriptions inlined,
     scope, route, calendar, masked delays and three-valued on-time flags.
 
     ``check_codes`` refuses a seed with a repeated (domain, code); pass False
     only when the caller has already checked it. ``broadcast`` hints the
-    airline and code lookups once their size bound is proven."""
+    airline and code lookups once their size bound is proven. ``copies``
+    observes, as ``legs``, how many flights the rows stand for."""
     if check_codes:
         check_unique_codes(codes)
     legs = delay_metrics(distinct_legs(flights))
@@ -213,6 +215,8 @@ def flight_fact(
         .join(auth, F.col("auth_code") == auth["__auth"], "left")
         .join(line, F.col("line_type") == line["__line"], "left")
     )
+    if copies is not None:
+        joined = joined.observe(copies, F.coalesce(F.sum("copies"), F.lit(0)).alias("legs"))
     sched_date = F.col("sched_dep").cast("date")
     return joined.select(
         "airline",

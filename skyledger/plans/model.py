@@ -22,7 +22,7 @@ from skyledger.config import DEFAULT_POLICY, PunctualityPolicy
 from skyledger.operators import conform, model, quality
 from skyledger.operators.joins import MAX_BROADCAST_ROWS, row_counts
 from skyledger.sources.store import TableStore
-from skyledger.sources.tables import RawTables
+from skyledger.sources.tables import RawTables, spread
 
 
 class FlightModel:
@@ -67,7 +67,7 @@ class FlightModel:
 
     @cached_property
     def silver_flights(self) -> DataFrame:
-        return conform.silver_flights(self.raw.flight_legs, self.stamp)
+        return conform.silver_flights(spread(self.raw.flight_legs), self.stamp)
 
     @cached_property
     def silver_airlines(self) -> DataFrame:
