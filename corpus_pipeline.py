@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.byte_pairs import decode_ids, encode_texts, tokenizer_file
 from skyledger.llm.decontamination import without_passages
-from skyledger.llm.near_copies import near_copies
+from skyledger.llm.near_copies import without_near_copies
 from skyledger.llm.quality_grades import fit_grades, good_documents, graded
 from skyledger.llm.scratch import Scratch
 from skyledger.sources.tables import read_table
@@ -21,8 +21,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that of the smallest id, of each group of near copies."""
-    surplus = near_copies(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    return without_near_copies(docs)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

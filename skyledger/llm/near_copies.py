@@ -230,6 +230,23 @@ def near_copies(documents: DataFrame, similarity: float = SIMILARITY) -> DataFra
         return scratch.store(result, "classes", keep=True)
 
 
+def without_near_copies(documents: DataFrame) -> DataFrame:
+    """One row of each class of near copies, with all its columns: the one
+    with the smallest doc_id, where no id counts as larger than any.
+
+    Rows are told apart by numbers of their own, so that doc_ids may repeat,
+    be null or belong to several texts."""
+    with Scratch(documents.sparkSession, "without_near_copies") as scratch:
+        # Written, since Spark may number the rows differently the next time.
+        numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+        numbered = scratch.store(numbered, "numbered", keep=True)
+        classes = near_copies(numbered.select(F.col("row").alias("doc_id"), "document.text")).withColumnRenamed("doc_id", "row")
+        ids = numbered.select("row", F.col("document.doc_id").alias("doc_id"))
+        rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+        kept = classes.join(ids, "row").groupBy("class_id").agg(F.min(rank)["row"].alias("row"))
+        return numbered.join(kept, "row", "left_semi").select("document.*")
+
+
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of the corpus with its class of near copies."""
     return near_copies(read_table(spark, folder, "documents"))

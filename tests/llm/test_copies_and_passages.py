@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from corpus_pipeline import keep_one_copy
 from skyledger.llm.decontamination import find_passages, without_passages
 from skyledger.llm.near_copies import near_copies, probability_jaccard, signatures
 from skyledger.llm.shingles import shingles, weighted
@@ -70,6 +71,16 @@ def test_no_documents_have_no_classes(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_one_row_of_each_class_is_kept_whatever_the_ids(spark):
+    a, b, c, d, e = (" ".join(_prose(200 + i, 60)) for i in range(5))
+    rows = [(5, a), (5, a), (5, a), (3, f"{a} more"), (7, b), (7, c), (2, c), (None, d), (None, d), (None, e), (9, e), (None, None), (1, "")]
+    docs = spark.createDataFrame([(text, i, "kept") for i, text in rows], "text string, doc_id long, row string")
+    kept = keep_one_copy(spark, docs, "")
+    assert kept.columns == docs.columns
+    want = [(f"{a} more", 3, "kept"), (b, 7, "kept"), (c, 2, "kept"), (d, None, "kept"), (e, 9, "kept"), ("", 1, "kept")]
+    assert sorted(map(tuple, kept.collect())) == sorted(want)
+
+
 def test_passages_match_brute_force(spark):
     items = [(i, " ".join(_prose(50 + i, n))) for i, n in enumerate((6, 12, 40, 90, 300, 3))] + [(90, ""), (91, None), (None, "x y z")]
     documents = [(0, None), (1, ""), (2, items[5][1]), (3, " ".join(_prose(9, 4000)))]
