@@ -62,11 +62,13 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class OrdinalModel:
-    """Weights of the buckets that have one, and the ordered thresholds."""
+    """Weights of the buckets that have one, the ordered thresholds, and the
+    number of ratings that they come from."""
 
     buckets: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
+    ratings: int
 
     @classmethod
     def fit(cls, row: np.ndarray, bucket: np.ndarray, grades: np.ndarray, steps: int = 300, drop: float = DROP, shrink: float = 1e-5) -> "OrdinalModel":
@@ -106,7 +108,7 @@ class OrdinalModel:
             mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
             values += 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         gaps = np.exp(values[len(buckets) + 1 :])
-        return cls(buckets, values[: len(buckets)], values[len(buckets)] + np.concatenate([[0], np.cumsum(gaps)]))
+        return cls(buckets, values[: len(buckets)], values[len(buckets)] + np.concatenate([[0], np.cumsum(gaps)]), n)
 
     def tails(self, texts: pa.Array) -> np.ndarray:
         """For every text, the probabilities of a grade above 0, above 1, ..."""
@@ -116,6 +118,11 @@ class OrdinalModel:
         score = np.bincount(row[known], self.weights[at[known]], minlength=len(texts))
         return _logistic(score[:, None] - self.thresholds)
 
+    def good(self, tails: np.ndarray, least: float) -> np.ndarray:
+        """Whether texts with these ``tails`` are good with a probability of at
+        least ``least``. Without ratings nothing speaks against any text."""
+        return (tails[:, GOOD - 1] >= least) | (self.ratings == 0)
+
 
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
@@ -130,7 +137,8 @@ def graded(labels: DataFrame) -> DataFrame:
 
 def fit_grades(documents: DataFrame, ratings: DataFrame, sample: int = RATED_SAMPLE) -> OrdinalModel:
     """Fit a model on up to ``sample`` rated documents, chosen by a hash of
-    their id. Without ratings, every document gets the same scores."""
+    their id. Without ratings, every document gets the same scores, which
+    say nothing about it, and is kept."""
     chosen = ratings.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rated = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("grade", "text")
 
@@ -159,7 +167,7 @@ def grade_documents(documents: DataFrame, model: OrdinalModel, least: float = LE
             for start, end in blocks(batch.column("text")):
                 part = batch.slice(start, end - start)
                 tails = model.tails(part.column("text"))
-                columns = [tails.sum(axis=1), tails[:, 0], tails[:, GOOD - 1], tails[:, GOOD - 1] >= least]
+                columns = [tails.sum(axis=1), tails[:, 0], tails[:, GOOD - 1], model.good(tails, least)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *map(pa.array, columns)], ["doc_id", "expected_grade", "p_above_toxic", "p_good", "keep"]
                 )
@@ -171,13 +179,13 @@ def grade_documents(documents: DataFrame, model: OrdinalModel, least: float = LE
 
 def good_documents(documents: DataFrame, model: OrdinalModel, least: float = LEAST_GOOD) -> DataFrame:
     """The documents that are good with a probability of at least ``least``,
-    with all their columns."""
+    with all their columns; all documents if the model has no ratings."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in blocks(batch.column("text")):
                 part = batch.slice(start, end - start)
-                yield part.filter(pa.array(model.tails(part.column("text"))[:, GOOD - 1] >= least))
+                yield part.filter(pa.array(model.good(model.tails(part.column("text")), least)))
 
     return documents.mapInArrow(run, documents.schema)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.llm.archive_fixity import audit_replicas
 from skyledger.llm.quality_grades import fit_grades, good_documents, grade_documents, graded
@@ -44,6 +45,9 @@ def test_grades_of_odd_texts_and_without_labels(spark, rated, odd_texts):
     assert sorted(map(tuple, graded(labels).collect())) == [(1, 1), (9, 2)]
     for ratings in (graded(labels), graded(labels.where("false"))):
         assert grade_documents(odd, fit_grades(odd, ratings)).count() == len(odd_texts)
+    for ratings in (graded(labels.where("false")), graded(labels).withColumn("doc_id", F.col("doc_id") + 1000)):
+        unrated = fit_grades(odd, ratings)
+        assert grade_documents(odd, unrated).where("keep").count() == good_documents(odd, unrated).count() == len(odd_texts)
     assert grade_documents(odd.where("false"), fit_grades(odd, graded(labels))).count() == 0
 
 
