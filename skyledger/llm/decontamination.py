@@ -5,7 +5,11 @@ little; what counts is the share of the item's word shingles that the document
 contains. Items are partitioned by size. Each partition has its own sketch
 size (the smallest hashes of an item's shingles) and its own number of them
 that a document must hold before it becomes a candidate. Candidates are
-verified on all shingles of the item.
+verified on all shingles of the item. An item shorter than a shingle is looked
+for as one run of words.
+
+Punctuation at the edges of words doesn't count, so that a passage is found in
+quotes or brackets too.
 """
 
 from __future__ import annotations
@@ -15,10 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.shingles import blocks, shingles
+from skyledger.llm.shingles import Shingles, blocks, joined_words, words
 from skyledger.sources.tables import read_table
 
 CONTAINMENT = 0.8
@@ -30,6 +35,15 @@ ITEMS_PER_PASS = 20_000
 #: than one of a thousand cases; small items are sketched whole.
 PARTITIONS = ((16, 16, 0.8), (64, 24, 0.5), (256, 32, 0.55), (np.inf, 48, 0.6))
 
+_SPACE, _MARK = r"\t-\r ", r"\p{P}`<>"
+
+
+def bare_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(row, hash) of every word, without the punctuation at its edges. Words
+    of nothing but punctuation stay as they are."""
+    texts = pc.replace_substring_regex(texts, rf"([^{_SPACE}{_MARK}])[{_MARK}]+([{_SPACE}]|$)", r"\1\2")
+    return words(pc.replace_substring_regex(texts, rf"(^|[{_SPACE}])[{_MARK}]+([^{_SPACE}{_MARK}])", r"\1\2"))
+
 
 @dataclass
 class ContainmentIndex:
@@ -40,9 +54,10 @@ class ContainmentIndex:
     sketch: np.ndarray  # sorted hashes
     owner: np.ndarray  # item of each
     needed: np.ndarray  # hits that make a candidate
+    widths: list[int]  # of the items' shingles, in words
 
     @classmethod
-    def build(cls, items: list[tuple[int, np.ndarray]]) -> "ContainmentIndex":
+    def build(cls, items: list[tuple[int, np.ndarray]], widths: list[int]) -> "ContainmentIndex":
         hashes, owner, needed = [], [], []
         for i, (_, own) in enumerate(items):
             _, size, share = next(x for x in PARTITIONS if len(own) <= x[0])
@@ -51,11 +66,16 @@ class ContainmentIndex:
             needed.append(int(np.ceil(share * len(hashes[-1]) - 1e-9)))
         sketch, owner = np.concatenate(hashes or [np.zeros(0, np.uint64)]), np.concatenate(owner or [np.zeros(0, np.int64)])
         order = np.argsort(sketch, kind="stable")
-        return cls(np.array([i for i, _ in items], np.int64), [own for _, own in items], sketch[order], owner[order], np.array(needed, np.int64))
+        return cls(np.array([i for i, _ in items], np.int64), [own for _, own in items], sketch[order], owner[order], np.array(needed, np.int64), widths)
 
     def search(self, texts: pa.Array, least: float) -> list[tuple[int, int, float]]:
         """(row, item, containment) of the items that a block of texts holds."""
-        found = shingles(texts, WIDTH)
+        row, word = bare_words(texts)
+        each = [joined_words(row, word, len(texts), width) for width in self.widths]
+        found = Shingles(*(np.concatenate([getattr(x, name) for x in each] or [np.zeros(0, np.int64)]) for name in ("row", "hashes")))
+        if len(each) > 1:
+            order = np.argsort(found.row, kind="stable")
+            found = Shingles(found.row[order], found.hashes[order])
         first = np.searchsorted(self.sketch, found.hashes, side="left")
         count = np.searchsorted(self.sketch, found.hashes, side="right") - first
         hit = np.flatnonzero(count)
@@ -78,17 +98,20 @@ def indexes(items: DataFrame) -> Iterator[ContainmentIndex]:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = shingles(batch.column("text"), WIDTH)
+            row, word = bare_words(batch.column("text"))
+            found = joined_words(row, word, batch.num_rows, WIDTH)
+            width = np.minimum(np.bincount(row, minlength=batch.num_rows), WIDTH)
             cut = np.searchsorted(found.row, np.arange(batch.num_rows + 1))
             sets = [np.unique(found.hashes[a:b]).tobytes() for a, b in zip(cut, cut[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("item_id"), pa.array(sets, pa.binary())], ["item_id", "hashes"])
+            yield pa.RecordBatch.from_arrays([batch.column("item_id"), pa.array(sets, pa.binary()), pa.array(width, pa.int32())], ["item_id", "hashes", "width"])
 
     rows = items.where("item_id IS NOT NULL").select(F.col("item_id").cast("long"), "text")
-    sets = rows.mapInArrow(run, "item_id long, hashes binary").where("length(hashes) > 0").dropDuplicates()
+    sets = rows.mapInArrow(run, "item_id long, hashes binary, width int").where("length(hashes) > 0").dropDuplicates()
     passes = max(1, -(-sets.count() // ITEMS_PER_PASS))
     for k in range(passes):
         share = sets.where(F.pmod(F.xxhash64("item_id", "hashes"), F.lit(passes)) == k) if passes > 1 else sets
-        yield ContainmentIndex.build(sorted(((r.item_id, np.frombuffer(r.hashes, np.uint64)) for r in share.collect()), key=lambda x: x[0]))
+        rows = sorted(share.collect(), key=lambda r: r.item_id)
+        yield ContainmentIndex.build([(r.item_id, np.frombuffer(r.hashes, np.uint64)) for r in rows], sorted({r.width for r in rows}))
 
 
 def _searching(index: ContainmentIndex, least: float, use: Callable) -> Callable:
@@ -105,9 +128,9 @@ def find_passages(documents: DataFrame, items: DataFrame, least: float = CONTAIN
     """(doc_id, item_id, containment) for every document that holds at least
     ``least`` of the distinct word shingles of an item.
 
-    Whole texts are searched. An item of fewer than five words is found only
-    in texts that consist of just these words; items and documents without
-    words match nothing. Repeated documents repeat their rows. Other columns
+    Whole texts are searched. An item of fewer than five words is found where
+    a text has just these words in a row, so an item of one common word is found
+    in most texts; items and documents without words match nothing. Repeated documents repeat their rows. Other columns
     are ignored.
     """
 

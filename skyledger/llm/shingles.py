@@ -94,7 +94,12 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def shingles(texts: pa.Array, width: int = 5) -> Shingles:
     """Every shingle of a block of texts."""
-    row, word = words(texts)
+    return joined_words(*words(texts), len(texts), width)
+
+
+def joined_words(row: np.ndarray, word: np.ndarray, texts: int, width: int) -> Shingles:
+    """Every shingle of ``texts`` texts, given the row and hash of their words.
+    A run of words has the same hash whatever the width."""
     scale = powers(np.uint64(0xD1342543DE82EF95), width + 1)
     n = max(0, len(word) - width + 1)
     joined = np.zeros(n, np.uint64)
@@ -102,7 +107,7 @@ def shingles(texts: pa.Array, width: int = 5) -> Shingles:
         joined += word[k : k + n] * scale[k + 1]
     whole = row[:n] == row[width - 1 : width - 1 + n] if n else np.zeros(0, bool)
     rows, hashes = row[:n][whole], mix(joined[whole])
-    counts = np.bincount(row, minlength=len(texts))
+    counts = np.bincount(row, minlength=texts)
     short = np.flatnonzero((counts > 0) & (counts < width))
     if len(short):
         first = np.searchsorted(row, short)

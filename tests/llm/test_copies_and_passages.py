@@ -102,3 +102,14 @@ def test_passages_match_brute_force(spark):
     clean = without_passages(docs, given)
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {d for d, _ in documents} - {d for d, _ in want}
     assert find_passages(docs, given.where("false")).count() == 0 and without_passages(docs, given.where("false")).count() == len(documents)
+
+
+def test_passages_in_quotes_and_short_ones_are_found(spark):
+    long, five = " ".join(_prose(31, 12)), " ".join(_prose(32, 5))
+    items = spark.createDataFrame([(0, long), (1, f"{five}?"), (2, "one fine day"), (3, "(Really!)"), (4, "a - b")], "item_id long, text string")
+    texts = [
+        f"They asked: \u201c{long}\u201d, and left", f"see [{five}].", "It was *one fine day*, then", "one fine new day", "one fine", "not really",
+        "a b", "so a - b.", f"<{long}> `{five}`", "unreal", f"{five[:-1]}",
+    ]
+    found = find_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 1), (2, 2), (5, 3), (7, 4), (8, 0), (8, 1)]
