@@ -8,8 +8,10 @@ moduli together leave a chance of about one in 2**61 that different spans
 look the same.
 
 A fingerprint is the hash of the whole text followed by a sketch of its spans:
-fixed-length spans that start at words fall into bins by their hash, and each
-bin keeps one byte of its smallest. Comparing sketches estimates the share of
+fixed-length spans fall into bins by their hash, and each bin keeps one byte of
+its smallest. Spans start at words and, where a run of characters without white
+space is longer than a span, at every character of it, so that they cover all of
+a text in any script. Comparing sketches estimates the share of
 spans that two texts have in common, wherever in the texts they are.
 """
 
@@ -82,14 +84,22 @@ def common_extension(a: PrefixHashes, i: int, b: PrefixHashes, j: int) -> int:
     return low
 
 
+def span_starts(blank: np.ndarray) -> np.ndarray:
+    """Where the sketched spans of a text start, given which of its characters
+    are white space."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], blank, [True]])))
+    first, end = edges[::2], edges[1::2]
+    count = np.maximum(end - first - SPAN, 0) + 1
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 def fingerprint(hashes: PrefixHashes) -> str:
     """16 hex digits for the whole text and its length, then two for each bin
     (00: no span fell into it). Equal texts have equal fingerprints."""
     bins = np.zeros(BINS, np.uint8)
     n = len(hashes)
     if n:
-        blank = hashes.codes <= 33
-        starts = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]]))
+        starts = span_starts(hashes.codes <= 33)
         starts = starts if len(starts) else np.zeros(1, np.int64)
         found = np.sort(mix(hashes.spans(starts, np.minimum(starts + SPAN, n))))
         bin_of, first = np.unique(found // np.uint64(2**64 // BINS), return_index=True)

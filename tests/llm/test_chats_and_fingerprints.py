@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os.path
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -61,6 +62,15 @@ def test_likeness_follows_what_texts_share():
     assert same == 1 and 0.3 < half < 0.7 and moved > 0.85 and other < 0.1
 
 
+def test_likeness_of_texts_without_spaces():
+    # Made-up strings of Chinese characters that say nothing.
+    draw, powers = random.Random(8), Powers()
+    a, b = ("".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(900)) for _ in range(2))
+    marks = [fingerprint(PrefixHashes(text, powers)) for text in (a, a[:40] + b, b[:40] + a[40:], a[:400] + "x" + a[400:])]
+    same_opening, other_opening, edited = likeness(marks[:1] * 3, marks[1:])
+    assert same_opening < 0.2 and other_opening > 0.8 and edited > 0.8
+
+
 def test_versions_of_odd_texts(spark, odd_texts):
     rows = [(i, text, odd_texts[i - 1], "kept") for i, text in enumerate(odd_texts)]
     found = compare_versions(spark.createDataFrame(rows, "doc_id long, text string, edited_text string, note string")).orderBy("doc_id").collect()
