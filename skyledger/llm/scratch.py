@@ -31,9 +31,11 @@ class Scratch:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def folder(self, name: str) -> str:
-        """Path of a folder that the caller fills; removed like a table."""
+    def folder(self, name: str, keep: bool = False) -> str:
+        """Path of a folder that the caller fills; removed or kept like a table."""
         self._made.append(name)
+        if keep:
+            self.keep.add(name)
         return self.path(name)
 
     def store(self, df: DataFrame, name: str, keep: bool = False) -> DataFrame:

@@ -177,10 +177,13 @@ def token_positions(index: DataFrame) -> DataFrame:
 
 def tokenized_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as record files with an index, and return what the
-    files hold of every document: where its ids start, how many, checksum."""
+    files hold of every document: where its ids start, how many, checksum, and
+    the path and offset of its record. The files are kept."""
     documents = read_table(spark, folder, "documents")
     with Scratch(spark, "token_files") as scratch:
-        path = scratch.folder("records")
+        path = scratch.folder("records", keep=True)
         write_records(documents, tokenizer_file("byte_bpe_50k.json"), 2, path)
         index = scratch.store(read_index(spark, path), "index", keep=True)
-    return token_positions(index).select("doc_id", "start", "n_tokens", "ids_crc32", "file", "offset")
+    return token_positions(index).select(
+        "doc_id", "start", "n_tokens", "ids_crc32", F.concat(F.lit(f"{path}/"), "file").alias("file"), "offset"
+    )

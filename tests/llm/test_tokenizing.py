@@ -84,3 +84,14 @@ def test_empty_tables(spark, documents, tokenizers_dir, tmp_path):
 def test_digest_of_ids_is_of_decimal_numbers(spark):
     row = spark.createDataFrame([([5, 12],)], "ids array<int>").select(F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256)).first()
     assert row[0] == hashlib.sha256(b"5,12").hexdigest()
+
+
+def test_corpus_records_can_be_read_at_their_offsets(spark, tokenizers_dir, tmp_path):
+    spark.createDataFrame([(i, f"text {i} " * i) for i in range(6)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = token_files.tokenized_corpus(spark, str(tmp_path)).collect()
+    assert len(rows) == 6
+    for row in rows:
+        with open(row.file.removeprefix("file:"), "rb") as file:
+            file.seek(row.offset)
+            _, _, doc_id, ids = next(token_files.records(memoryview(file.read())))
+        assert (doc_id, len(ids), zlib.crc32(ids.astype("<u4"))) == (row.doc_id, row.n_tokens, row.ids_crc32)
