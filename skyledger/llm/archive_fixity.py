@@ -5,14 +5,16 @@ offsets; the hash of a range covers its records in order, and sixteen ranges
 make the next larger one, up to one root for the whole file. Two replicas are
 compared at their roots. Only where hashes differ does the comparison go down
 to the next smaller ranges, so an intact file costs one comparison and a
-damaged record is located without looking at the records around it.
+damaged record is located without looking at the records around it. A lost or
+added record shifts all later ones of its file; these are recognised by their
+digests.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.scratch import Scratch
@@ -55,6 +57,20 @@ def _of(replica: int, value: Column) -> Column:
     return F.max(F.when(F.col("replica") == replica, value))
 
 
+def _paired(records: DataFrame, *keys: str) -> DataFrame:
+    """(archive, a, b): the first record of each replica with equal ``keys`` in
+    an archive, then the second, and so on; null where one has fewer."""
+    order = Window.partitionBy("replica", "archive", *keys).orderBy("record.offset")
+    pairs = records.withColumn("turn", F.row_number().over(order)).groupBy("archive", *keys, "turn")
+    return pairs.agg(_of(0, F.col("record")).alias("a"), _of(1, F.col("record")).alias("b")).select("archive", "a", "b")
+
+
+def _apart(pairs: DataFrame, *more: Column) -> DataFrame:
+    """Pairs as single records again: (archive, replica, record)."""
+    sides = F.array(*(F.struct(F.lit(i).alias("replica"), F.col(side).alias("record")) for i, side in enumerate("ab")))
+    return pairs.select("archive", *more, F.explode(sides).alias("side")).select("*", "side.*").drop("side").where("record IS NOT NULL")
+
+
 def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
     """The records in which two replicas differ: (archive, offset, status,
     n_bytes, digest, other_n_bytes, other_digest).
@@ -63,6 +79,9 @@ def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
     status is ``changed``, ``missing`` (only in the first replica) or ``added``
     (only in the second). An archive file that one replica lacks is missing or
     added record by record. Records of a null archive or offset are left out.
+    A record that only lies elsewhere in its archive isn't reported. A changed
+    one that was shifted is found between the same neighbours if it kept its
+    size; its offset is that in the first replica.
     If a replica repeats an offset, the record with the greatest digest counts.
     Equal replicas, also empty ones, give no rows.
     """
@@ -83,12 +102,17 @@ def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
             hashes = level.groupBy("archive", "node").agg(_of(0, F.col("hash")).alias("a"), _of(1, F.col("hash")).alias("b"))
             different = hashes.where("NOT (a <=> b)").select("archive", "node")
         suspects = leaves.withColumn("node", F.floor(F.col("offset") / RANGE)).join(different, ["archive", "node"], "left_semi")
-        sides = suspects.groupBy("archive", "offset").agg(
-            _of(0, F.struct("n_bytes", "digest")).alias("a"), _of(1, F.struct("n_bytes", "digest")).alias("b")
-        )
-        found = sides.where("NOT (a <=> b)").select(
+        record = F.struct("offset", "n_bytes", "digest").alias("record")
+        same = _paired(suspects.select("replica", "archive", "digest", record), "digest")
+        known = F.when(F.col("b").isNotNull(), F.col("a.offset")).alias("known")
+        before = Window.partitionBy("replica", "archive").orderBy("record.offset")
+        placed = _apart(same, known).withColumn("neighbour", F.last("known", ignorenulls=True).over(before)).where("known IS NULL")
+        near = scratch.store(_paired(placed.withColumn("size", F.col("record.n_bytes")), "neighbour", "size"), "near")
+        lone = _apart(near.where("a IS NULL OR b IS NULL")).withColumn("place", F.col("record.offset"))
+        sides = near.where("a IS NOT NULL AND b IS NOT NULL").unionAll(_paired(lone, "place"))
+        found = sides.select(
             "archive",
-            "offset",
+            F.coalesce("a.offset", "b.offset").alias("offset"),
             F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "added").otherwise("changed").alias("status"),
             F.col("a.n_bytes").alias("n_bytes"),
             F.col("a.digest").alias("digest"),

@@ -81,3 +81,16 @@ def test_audit_finds_exactly_the_damage(spark):
     want = {key: "missing" if key not in second else "added" if key not in first else "changed" for key in first.keys() | second.keys() if first.get(key) != second.get(key)}
     assert found == want and len(found) == 303
     assert audit_replicas(a, a).count() == audit_replicas(a.where("false"), b.where("false")).count() == 0
+
+
+def test_audit_sees_through_shifted_records(spark):
+    # Made-up archive that lost its fourth record and has a wrong byte in a later one.
+    records = [bytes([65 + i % 26]) * (900 + i) for i in range(300)]
+    damaged = [*records[:3], *records[4:200], b"?" + records[200][1:], *records[201:]]
+    starts = [sum(map(len, records[:i])) for i in range(300)]
+    a, b = (
+        spark.createDataFrame([("a", sum(map(len, side[:i])), x) for i, x in enumerate(side)], "archive string, offset long, record binary")
+        for side in (records, damaged)
+    )
+    assert sorted((r.offset, r.status) for r in audit_replicas(a, b).collect()) == [(starts[3], "missing"), (starts[200], "changed")]
+    assert sorted((r.offset, r.status) for r in audit_replicas(b, a).collect())[0] == (starts[3], "added")
