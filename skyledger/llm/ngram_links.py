@@ -12,18 +12,18 @@ is cut a second time in another way, and so on until enough parts are filled;
 of two such sets, the one that needs fewer cuts vouches for the pair.
 
 Sets that share signatures aren't expanded into pairs. Each is first compared
-with one lead of its group, in a few rounds with other leads; only sets that
-are still apart are then compared with each other.
+with one lead of its group, again with another lead while that links most of
+them; only sets that are still apart are then compared with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.components import connected_components
@@ -35,8 +35,6 @@ from skyledger.sources.tables import read_table
 WIDTH = 5
 #: Bits of a set's parity map; each differing shingle changes one of them.
 PARITY_BITS = 1024
-#: Rounds with one lead for each group before sets are compared in pairs.
-LEAD_ROUNDS = 4
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -51,8 +49,10 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(texts)
     row, _kind, word = runs(_LOWER[data], offsets, _WORD)
     found = joined_words(row, word, len(texts), WIDTH)
-    order = np.lexsort((found.hashes, found.row))
-    row, hashes = found.row[order], found.hashes[order]
+    row, hashes = found.row, found.hashes
+    cuts = np.searchsorted(row, np.arange(len(texts) + 1)).tolist()
+    for start, end in zip(cuts, cuts[1:]):
+        hashes[start:end].sort()
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])
     return row[new], hashes[new]
@@ -174,24 +174,47 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], ["a", "b"]).filter(pa.array(good, pa.bool_()))
 
 
-def _may_link(a: str, b: str) -> Column:
-    """Whether two sets (structs of size and parity) can be similar. A parity
-    map changes in one bit at most for each shingle that differs."""
+def _least_apart(a: str, b: str) -> Column:
+    """In how many shingles two sets (structs of size and parity) differ at
+    least. A parity map changes in one bit at most for each of these."""
     apart = F.lit(0)
     for i in range(PARITY_BITS // 64):
         apart = apart + F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i]))
-    return apart * 9 <= F.col(f"{a}.size") + F.col(f"{b}.size")
+    return apart
+
+
+def _may_link(a: str, b: str) -> Column:
+    return _least_apart(a, b) * 9 <= F.col(f"{a}.size") + F.col(f"{b}.size")
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """signature, key in this order -> bucket, key of the signatures that
+    several sets share. The two smallest sets of a signature name its bucket,
+    so most signatures of the same similar sets come together in one."""
+    signature, key, done = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
+    for batch in batches:
+        signature = np.concatenate([signature, batch.column("signature").to_numpy()])
+        key = np.concatenate([key, batch.column("key").to_numpy()])
+        new = np.ones(len(key), bool)
+        new[1:] = (signature[1:] != signature[:-1]) | (key[1:] != key[:-1])
+        signature, key = signature[new], key[new]
+        first = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]])) if len(key) else np.zeros(0, np.int64)
+        sizes = np.diff(np.append(first, len(key)))
+        second = np.minimum(first + 1, len(key) - 1)
+        bucket = mix(mix(key[first].view(np.uint64)) ^ key[second].view(np.uint64)).view(np.int64)
+        some = np.repeat(sizes > 1, sizes)
+        some[:done] = False
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(bucket, sizes)[some]), pa.array(key[some])], ["bucket", "key"])
+        if len(key):  # the last signature may go on in the next batch
+            done = 2 if sizes[-1] > 1 else 0
+            signature, key = signature[first[-1] : first[-1] + 2], key[first[-1] : first[-1] + 2]
 
 
 def shared_signatures(documents: DataFrame) -> DataFrame:
-    """(bucket, key): the sets that share a signature with another set. Most
-    signatures of similar sets have the same members; they make one bucket."""
+    """(bucket, key): the sets that share a signature with another set."""
     signed = documents.select("text").mapInArrow(_sign, "signature long, key long")
-    same = Window.partitionBy("signature")
-    first, last = F.min("key").over(same), F.max("key").over(same)
-    members = F.bit_or(F.expr("shiftleft(1L, CAST(pmod(key, 64) AS INT))")).over(same)
-    grouped = signed.select("key", first.alias("first"), last.alias("last"), members.alias("members")).where("first != last")
-    return grouped.select(F.xxhash64("first", "last", "members").alias("bucket"), "key").distinct()
+    together = signed.repartition("signature").sortWithinPartitions("signature", "key")
+    return together.mapInArrow(_shared, "bucket long, key long").distinct()
 
 
 def lead_pairs(open_: DataFrame, turn: int) -> DataFrame:
@@ -204,21 +227,30 @@ def lead_pairs(open_: DataFrame, turn: int) -> DataFrame:
 
 
 def apart_pairs(open_: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b): all sets that share a bucket, aren't linked yet and may be
-    similar. Sets of a bucket's largest group aren't held against each other."""
+    """(a, b, apart): all sets that share a bucket of ``open_`` (bucket, key,
+    root), aren't linked yet and may be similar, with the number of shingles
+    in which they differ at least. Sets of a bucket's largest group aren't held
+    against each other."""
     groups = open_.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
     main = groups.agg(F.max(F.struct("n", "root"))["root"].alias("main"))
     known = open_.join(main, "bucket").join(sets.select("key", F.struct("size", "parity").alias("set")), "key")
     left = known.select("bucket", "main", F.col("key").alias("a"), F.col("root").alias("root_a"), F.col("set").alias("set_a"))
     right = known.where("root != main").select("bucket", F.col("key").alias("b"), F.col("root").alias("root_b"), F.col("set").alias("set_b"))
     once = (F.col("root_a") != F.col("root_b")) & ((F.col("root_a") == F.col("main")) | (F.col("a") < F.col("b")))
-    return left.join(right, (left.bucket == right.bucket) & once & _may_link("set_a", "set_b")).select("a", "b").distinct()
+    close = left.join(right, (left.bucket == right.bucket) & once & _may_link("set_a", "set_b"))
+    return close.select("a", "b", _least_apart("set_a", "set_b").alias("apart")).distinct()
+
+
+def _between_groups(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the groups of both sets to ``pairs``; leave out pairs within one."""
+    for x in "ab":
+        pairs = pairs.join(roots.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")), x, "left")
+        pairs = pairs.withColumn(f"root_{x}", F.coalesce(f"root_{x}", x))
+    return pairs.where("root_a != root_b")
 
 
 def _links(pairs: DataFrame, documents: DataFrame, sets: DataFrame, scratch: Scratch, name: str) -> DataFrame:
-    """Those of ``pairs`` (a, b) that are similar. Only their texts are fetched."""
-    sized = [sets.select(F.col("key").alias(x), F.struct("size", "parity").alias(f"set_{x}")) for x in "ab"]
-    pairs = scratch.store(pairs.join(sized[0], "a").join(sized[1], "b").where(_may_link("set_a", "set_b")).select("a", "b"), f"{name}_pairs")
+    """Those of ``pairs`` (a, b) that are similar. Only texts of pairs are fetched."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     ids = sets.join(wanted, "key", "left_semi").select("doc_id")
     texts = documents.where(maybe_in(ids, "doc_id")).select("text").mapInArrow(_keyed_texts, "key long, text string")
@@ -228,6 +260,12 @@ def _links(pairs: DataFrame, documents: DataFrame, sets: DataFrame, scratch: Scr
     return scratch.store(both.select("a", "b", "text_a", "text_b").mapInArrow(_linked, "a long, b long"), f"{name}_links")
 
 
+def _groups(links: list[DataFrame], scratch: Scratch, name: str) -> DataFrame:
+    """(node, root) of all sets linked so far."""
+    every = reduce(DataFrame.unionAll, links)
+    return scratch.store(connected_components(every, scratch, f"{name}_groups"), f"{name}_roots")
+
+
 def linked_documents(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document. Two documents are
     linked when their sets of 5-word shingles have a Jaccard similarity of 0.8
@@ -246,19 +284,28 @@ def linked_documents(documents: DataFrame) -> DataFrame:
         buckets = scratch.store(shared_signatures(documents), "buckets")
         sets = described.join(buckets.select("key").distinct(), "key", "left_semi").groupBy("key")
         sets = scratch.store(sets.agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("parity").alias("parity")), "sets")
-        open_ = buckets.withColumn("root", F.col("key"))
-        links = roots = None
-        for turn in range(LEAD_ROUNDS + 1):
-            last = turn == LEAD_ROUNDS
-            pairs = apart_pairs(open_, sets) if last else lead_pairs(open_, turn)
-            found = _links(pairs, documents, sets, scratch, f"turn_{turn}")
-            links = found if links is None else links.unionAll(found)
-            roots = scratch.store(connected_components(links, scratch, f"groups_{turn}"), f"roots_{turn}")
-            if last:
-                break
+        sized = [sets.select(F.col("key").alias(x), F.struct("size", "parity").alias(f"set_{x}")) for x in "ab"]
+        open_, links, turn = buckets.withColumn("root", F.col("key")), [], 0
+        while True:
+            pairs = lead_pairs(open_, turn).join(sized[0], "a").join(sized[1], "b").where(_may_link("set_a", "set_b"))
+            pairs = scratch.store(pairs.select("a", "b"), f"pairs_{turn}")
+            links.append(_links(pairs, documents, sets, scratch, f"lead_{turn}"))
+            roots = _groups(links, scratch, f"lead_{turn}")
             placed = buckets.join(roots.withColumnRenamed("node", "key"), "key", "left").select("bucket", "key", F.coalesce("root", "key").alias("root"))
             mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
             open_ = scratch.store(placed.join(mixed, "bucket", "left_semi"), f"open_{turn}")
+            if links[-1].count() * 2 <= pairs.count():
+                break  # what is left isn't large groups of copies any more
+            turn += 1
+        # Of the pairs between two groups, the closest comes first. It mostly links them, which settles the others.
+        rest = scratch.store(apart_pairs(open_, sets), "rest")
+        closest = _between_groups(rest, roots).groupBy(F.least("root_a", "root_b"), F.greatest("root_a", "root_b"))
+        closest = scratch.store(closest.agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select("pair.a", "pair.b"), "closest")
+        links.append(_links(closest, documents, sets, scratch, "closest"))
+        roots = _groups(links, scratch, "closest")
+        rest = _between_groups(rest.join(closest, ["a", "b"], "left_anti"), roots).select("a", "b")
+        links.append(_links(scratch.store(rest, "others"), documents, sets, scratch, "others"))
+        roots = _groups(links, scratch, "all")
         lowest = described.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("lowest"))
         lowest = lowest.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
         components = lowest.groupBy("root").agg(F.min("lowest").alias("component_id"))
