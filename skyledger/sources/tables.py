@@ -15,6 +15,9 @@ RAW_TABLES = (
     "catalog_columns",
     "table_tags",
     "lineage_events",
+    "multistop_legs",
+    "aircraft_assignments",
+    "airport_clock_offsets",
 )
 
 
@@ -73,3 +76,15 @@ class RawTables:
     @cached_property
     def lineage_events(self) -> DataFrame:
         return self.table("lineage_events")
+
+    @cached_property
+    def multistop_legs(self) -> DataFrame:
+        return self.table("multistop_legs")
+
+    @cached_property
+    def aircraft_assignments(self) -> DataFrame:
+        return self.table("aircraft_assignments")
+
+    @cached_property
+    def airport_clock_offsets(self) -> DataFrame:
+        return self.table("airport_clock_offsets")
