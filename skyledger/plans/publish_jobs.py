@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.plans.docs import COLUMN_DOCS, TABLE_COMMENTS, WIDE_TABLE_COMMENT, WIDE_TABLE_DOCS
 from skyledger.plans.model import FlightModel
 from skyledger.session import work_folder
-from skyledger.sources import partitioned
-from skyledger.sources.documented import documentation_of, publish_documented
+from skyledger.sources.documented import catalog_export, documentation_of, publish_documented
+from skyledger.sources.parts import NO_MONTH, PartedTable, month_part
 
 # Descriptions of the raw airport table's columns.
 RAW_AIRPORT_DOCS = {
@@ -64,9 +66,36 @@ def documented_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def month_partitioned_wide_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the wide table with one folder per reference month and return the
-    rows stored per month (NULL month included)."""
+    """Store the wide table with one folder per reference month, rebuild its
+    latest month alone, and return the rows stored per month (the legs without
+    a month included)."""
     wide = FlightModel(spark, folder).wide
-    path = work_folder(spark, "gold_wide_by_month")
-    partitioned.write_by_month(wide, path)
-    return partitioned.rows_per_month(partitioned.read_months(spark, path, wide.schema))
+    table = PartedTable(spark, work_folder(spark, "gold_wide_by_month"), month_part("month_ref"))
+    table.stage(wide).publish()
+    latest = max((part for part in table.folders() if part != NO_MONTH), default=NO_MONTH)
+    stored = table.stage(wide.where(month_part("month_ref") == latest), [latest]).publish()
+    return stored.groupBy("month_ref").agg(F.count(F.lit(1)).alias("rows"))
+
+
+PUBLISHED_TABLES = {
+    "silver.flights": ("silver_flights", TABLE_COMMENTS["silver.flights"]),
+    "silver.airlines": ("silver_airlines", TABLE_COMMENTS["silver.airlines"]),
+    "silver.airports": ("silver_airports", TABLE_COMMENTS["silver.airports"]),
+    "silver.operation_codes": ("silver_operation_codes", TABLE_COMMENTS["silver.operation_codes"]),
+    "gold.dim_airport": ("airport_dimension", TABLE_COMMENTS["gold.airport_dimension"]),
+    "gold.fact_flights": ("flight_fact", TABLE_COMMENTS["gold.flight_fact"]),
+    "gold.flights_wide": ("wide", WIDE_TABLE_COMMENT),
+}
+
+
+def published_catalog_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all typed and gold tables with their documentation, and export
+    what the catalog then holds: one row per column, for audits of what readers
+    really see."""
+    model = FlightModel(spark, folder)
+    root = work_folder(spark, "published")
+    for name, (step, comment) in PUBLISHED_TABLES.items():
+        tags = {"layer": name.split(".")[0], "domain": "aviation"}
+        docs = WIDE_TABLE_DOCS if step == "wide" else COLUMN_DOCS
+        publish_documented(getattr(model, step), name, f"{root}/{name.replace('.', '/')}", comment, docs, tags=tags)
+    return catalog_export(spark, PUBLISHED_TABLES)

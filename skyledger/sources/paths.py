@@ -26,3 +26,10 @@ def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job made itself in this run."""
     file_system, hadoop_path = _resolve(spark, path)
     file_system.delete(hadoop_path, True)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """(name, path) of the folders in a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    found = [status for status in file_system.listStatus(hadoop_path) if status.isDirectory()]
+    return sorted((status.getPath().getName(), status.getPath().toString()) for status in found)

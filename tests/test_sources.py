@@ -12,7 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.config import AIRPORT_FILE_HEADERS, FLIGHT_FILE_HEADERS
-from skyledger.sources import ingest, partitioned
+from skyledger.operators.governance import documentation_coverage
+from skyledger.plans.model import FlightModel
+from skyledger.plans.publish_jobs import PUBLISHED_TABLES, published_catalog_export
+from skyledger.sources import documented, ingest, partitioned
+from skyledger.sources.parts import PartedTable, month_part
 from skyledger.sources.delimited import HeaderError, field_count, numbered_lines
 from skyledger.sources.documented import documentation_of, publish_documented
 from skyledger.sources.versions import VersionedTable, VersionNotFound
@@ -163,3 +167,44 @@ def test_month_partitions_replace_one_month_only(spark):
     with contextlib.redirect_stdout(out):
         january.explain(mode="formatted")
     assert "PartitionFilters: [isnotnull(month_ref" in out.getvalue()
+
+
+def test_parts_are_replaced_on_their_own(spark):
+    df = spark.createDataFrame(
+        [(1, "2026-01-01"), (2, "2026-01-01"), (3, "2026-02-01"), (4, None)], "x int, m string"
+    ).select("x", F.col("m").cast("timestamp_ntz").alias("month_ref"))
+    table = PartedTable(spark, folder() + "/wide", month_part("month_ref"))
+    assert sorted(r.x for r in table.stage(df).publish().collect()) == [1, 2, 3, 4]
+    change = table.stage(df.where("x = 3").withColumn("x", F.lit(30)), ["2026-02"])
+    assert sorted(r.x for r in table.read(df.schema).collect()) == [1, 2, 3, 4]  # not published yet
+    assert sorted(r.x for r in change.publish().collect()) == [1, 2, 4, 30]
+    assert sorted(r.x for r in table.read(df.schema, ["2026-01"]).collect()) == [1, 2]
+    table.stage(df.where("false"), ["2026-01", "none"]).publish()
+    assert table.read(df.schema).collect() == df.where("x = 3").withColumn("x", F.lit(30)).collect()
+    with pytest.raises(ValueError, match="2026-01"):
+        table.stage(df, ["2026-02"])
+    assert table.read(df.schema, ["2026-01"]).count() == 0
+
+
+def test_readers_keep_the_old_version_when_a_load_fails(spark):
+    root = folder() + "/table"
+    documented.publish_documented(spark.range(5), "load_test.numbers", root, "Numbers")
+    broken = spark.range(0, 100, 1, 4).select(F.when(F.col("id") == 99, F.raise_error(F.lit("broken off"))).otherwise("x").alias("other"))
+    with pytest.raises(Exception, match="broken off"):
+        documented.publish_documented(broken, "load_test.numbers", root, "Others")
+    assert [r.id for r in spark.table("load_test.numbers").orderBy("id").collect()] == [0, 1, 2, 3, 4]
+    documented.publish_documented(spark.range(3).selectExpr("CAST(id AS string) AS other"), "load_test.numbers", root, "Others")
+    assert sorted(map(tuple, spark.table("load_test.numbers").collect())) == [("0",), ("1",), ("2",)]
+    assert spark.catalog.getTable("load_test.numbers").description == "Others"
+
+
+def test_published_tables_are_documented_in_the_catalog(spark, small_dir):
+    export = published_catalog_export(spark, small_dir)
+    rows = export.collect()
+    model = FlightModel(spark, small_dir)
+    for name, (step, _) in PUBLISHED_TABLES.items():
+        own = sorted((r for r in rows if f"{r.table_schema}.{r.table_name}" == name), key=lambda r: r.ordinal_position)
+        assert [(r.column_name, r.data_type) for r in own] == getattr(model, step).dtypes
+        assert all(r.comment.strip() and r.table_comment.strip() and r.tags == {"layer": name.split(".")[0], "domain": "aviation"} for r in own)
+    coverage = documentation_coverage(export.withColumn("table_catalog", F.lit("flightops"))).collect()
+    assert len(coverage) == len(PUBLISHED_TABLES) and {r.pct_documented for r in coverage} == {100.0}
