@@ -1,30 +1,30 @@
 """Byte-level BPE encoding and decoding with a rank queue.
 
-The pairs of a pre-token wait in buckets, one for each merge rank. A bitmap in
-two levels marks the ranks that have a bucket, so the next merge is two
-find-first-set steps away however long the pre-token is. Merged tokens leave a
+Pairs of neighbouring tokens wait in buckets, one for each merge rank. A bitmap
+in two levels marks the ranks that have a bucket, so the next merge is two
+find-first-set steps away however much text there is. Merged tokens leave a
 linked list of positions, and entries that a merge has outdated are skipped
-when their turn comes. Encoding takes time in proportion to the length, also
-for pre-tokens of many thousand characters.
+when their turn comes. The new words of many texts merge in one list, each in
+its own order of ranks, so a bucket has work for more than one of them.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.pieces import PieceTable
+from skyledger.llm.pieces import LOOSE, split_at_spaces
 from skyledger.llm.shingles import blocks
 from skyledger.sources.tables import read_table
 
@@ -37,9 +37,25 @@ class BytePairs:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.pattern = regex.compile(pattern)
+        self.size = max(ranks.values(), default=0) + 1
+        self.single = np.array([ranks.get(bytes([i]), self.size) for i in range(256)], np.int64)
+        tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array([tokens.get(i) for i in range(self.size)], pa.large_binary())
+        self.numbers = pa.array([f"{i}," for i in range(self.size)], pa.large_string())
+        # Every way to make a token of two others.
+        made = [
+            (ranks[left] * self.size + ranks[right], rank)
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if (left := token[:i]) in ranks and (right := token[i:]) in ranks
+        ]
+        self.pairs, self.merged = np.array(sorted(made) + [(1 << 62, self.size)], np.int64).T
+        every = np.arange(256)
+        self.bytes = self._rank(self.single[np.repeat(every, 256)], self.single[np.tile(every, 256)]).astype(np.int32)
+        # Tokens that can go on to merge by a lower rank than their own.
+        sides = np.stack([self.pairs[:-1] // self.size, self.pairs[:-1] % self.size])
+        self.restless = set(sides[sides > self.merged[:-1]].tolist())
 
     @classmethod
     def load(cls, path: str, pattern: str = PATTERN) -> "BytePairs":
@@ -48,96 +64,129 @@ class BytePairs:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}, pattern)
 
     def encode(self, text: str) -> list[int]:
-        return [i for found in self.pattern.findall(text) for i in self.merge(found.encode())]
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
-    def merge(self, word: bytes) -> list[int]:
-        """The ids of one pre-token."""
-        ranks, sizes = self.ranks, self.sizes
-        if word in ranks:
-            return [ranks[word]]
-        n = len(word)
-        following = list(range(1, n + 2))  # start of the next token; 0 once merged away
-        previous = list(range(-1, n))
-        buckets: dict[int, list[int]] = {}
+        return np.frombuffer(b"".join(self.merge(self.pattern.findall(text))), np.int32).tolist()
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank by which two neighbours merge, or ``size`` if they don't."""
+        pair = np.where((left < self.size) & (right < self.size), left.astype(np.int64) * self.size + right, -1)
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.merged[at], self.size)
+
+    def merge(self, words: Sequence[str]) -> list[bytes]:
+        """The ids of each pre-token, as 32-bit numbers.
+
+        All pre-tokens lie behind each other in one linked list and merge
+        together; those that have a pair of the lowest rank merge it now."""
+        coded = [word.encode() for word in words]
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+        ends = np.cumsum(sizes + 1)  # a gap after each pre-token, which merges with nothing
+        data = np.frombuffer(b"\0".join([*coded, b""]), np.uint8)
+        token = self.single.astype(np.int32)[data]
+        token[ends - 1] = self.size
+        word = np.repeat(np.arange(len(coded), dtype=np.int32), sizes + 1)
+        following, previous = np.arange(1, len(data) + 1, dtype=np.int32), np.arange(-1, len(data) - 1, dtype=np.int32)
+        rank = np.full(len(data), self.size, np.int32)
+        rank[:-1] = self.bytes[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        rank[ends - 1] = rank[ends[sizes > 0] - 2] = self.size
+        alive = token < self.size
+
+        order = np.flatnonzero(rank < self.size)
+        order = order[np.argsort(rank[order], kind="stable")]
+        found, starts = np.unique(rank[order], return_index=True)
+        buckets = {r: part.tolist() for r, part in zip(found.tolist(), np.split(order, starts[1:]))}
         marks: dict[int, int] = {}
-        summary = 0
-        find = ranks.get
-        for i in range(n - 1):
-            if (rank := find(word[i : i + 2])) is not None:
-                if rank in buckets:
-                    buckets[rank].append(i)
-                else:
-                    buckets[rank] = [i]
-                    high = rank >> 8
-                    marks[high] = marks.get(high, 0) | 1 << (rank & 255)
-                    summary |= 1 << high
+        for r in buckets:
+            marks[r >> 8] = marks.get(r >> 8, 0) | 1 << (r & 255)
+        summary = sum(1 << high for high in marks)
         while summary:
             high = (summary & -summary).bit_length() - 1
             mark = marks[high]
-            rank = high << 8 | (mark & -mark).bit_length() - 1
-            waiting = buckets[rank]
-            if len(waiting) > 1:
-                i = heappop(waiting)  # equal ranks merge from left to right
+            low = (mark & -mark).bit_length() - 1
+            lowest = high << 8 | low
+            at = np.unique(np.array(buckets.pop(lowest), np.int64))
+            at = at[rank[at] == lowest]  # others are outdated by an earlier merge
+            left: list[int] = []
+            if len(at) > 1 and lowest in self.restless:
+                _, first = np.unique(word[at], return_index=True)
+                left = np.delete(at, first).tolist()
+                at = at[first]
+            elif len(at) > 1:  # of overlapping pairs, every other one merges, from left to right
+                chained = np.concatenate([[False], following[at[:-1]] == at[1:]])
+                if chained.any():
+                    place = np.arange(len(at))
+                    at = at[(place - np.maximum.accumulate(np.where(chained, 0, place))) % 2 == 0]
+            if left:
+                buckets[lowest] = left
             else:
-                i = waiting[0]
-                del buckets[rank]
                 marks[high] = mark = mark & (mark - 1)
                 if not mark:
                     summary &= summary - 1
-            middle = following[i]
-            if not middle or middle >= n or following[middle] - i != sizes[rank]:
-                continue  # outdated by an earlier merge
-            following[i] = end = following[middle]
-            following[middle] = 0
-            previous[end] = i
-            before = previous[i]
-            for start, stop in ((before, end), (i, following[end] if end < n else 0)):
-                if start >= 0 and stop and (rank := find(word[start:stop])) is not None:
-                    if rank in buckets:
-                        heappush(buckets[rank], start)
-                    else:
-                        buckets[rank] = [start]
-                        high = rank >> 8
-                        marks[high] = marks.get(high, 0) | 1 << (rank & 255)
-                        summary |= 1 << high
-        out, i = [], 0
-        while i < n:
-            out.append(ranks[word[i : following[i]]])
-            i = following[i]
-        return out
-
-
-class MergedWords:
-    """Pre-tokens merged so far, with their ids as bytes. The table starts
-    afresh when it holds ``limit`` of them, so its memory is bounded."""
-
-    def __init__(self, pairs: BytePairs, limit: int = 400_000):
+            if not len(at):
+                continue
+            gone = following[at]
+            after = following[gone]
+            token[at], following[at], previous[after] = lowest, after, at
+            alive[gone], rank[gone] = False, self.size
+            before = previous[at]
+            before = before[before >= 0]
+            changed = np.concatenate([at, before])
+            new = self._rank(token[changed], token[following[changed]])
+            rank[changed] = new
+            some = new < self.size
+            for r, i in zip(new[some].tolist(), changed[some].tolist()):
+                if r in buckets:
+                    buckets[r].append(i)
+                else:
+                    buckets[r] = [i]
+                    marks[r >> 8] = marks.get(r >> 8, 0) | 1 << (r & 255)
+                    summary |= 1 << (r >> 8)
+        ids = token[alive].astype(np.int32).tobytes()
+        cuts = (4 * np.cumsum(np.bincount(word[alive], minlength=len(coded)))).tolist()
+        return [ids[start:end] for start, end in zip([0, *cuts], cuts)]
+
+
+class MergedParts:
+    """Parts of texts encoded so far, with their ids as bytes. The table starts
+    afresh when it holds ``limit`` parts, so its memory is bounded."""
+
+    def __init__(self, pairs: BytePairs, limit: int = 250_000):
         self.pairs = pairs
         self.limit = limit
         self.known: dict[str, bytes] = {}
 
-    def encode(self, part: str) -> bytes:
-        known = self.known
-        found = self.pairs.pattern.findall(part)
-        ids = list(map(known.get, found))
-        if None in ids:
-            if len(known) > self.limit:
-                known.clear()
-            for i, word in enumerate(found):
-                if ids[i] is None:
-                    ids[i] = array("i", self.pairs.merge(word.encode())).tobytes()
-                    if len(word) < 100:
-                        known[word] = ids[i]
-        return b"".join(ids)
+    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+        """The ids of each text. New parts of all texts are merged together."""
+        if len(self.known) > self.limit:
+            self.known.clear()
+        known, rows, new = self.known, [], {}
+        for text in texts:
+            parts = split_at_spaces(text) if text and LOOSE.search(text) else (text or "").split(" ")
+            new.update(dict.fromkeys([part for part in parts if part not in known]))
+            rows.append(parts)
+        firsts = [parts[0] for parts in rows]  # the only ones without a space before them
+        coded = self._parts([*firsts, *(f" {part}" for part in new)])
+        known.update(zip(new, coded[len(firsts) :]))
+        return [b"".join([first, *map(known.__getitem__, parts[1:])]) for first, parts in zip(coded, rows)]
+
+    def _parts(self, parts: list[str]) -> list[bytes]:
+        place: dict[str, int] = {}
+        found = [[place.setdefault(word, len(place)) for word in self.pairs.pattern.findall(part)] for part in parts]
+        ids = self.pairs.merge(list(place))
+        return [b"".join([ids[i] for i in row]) for row in found]
 
 
 @lru_cache(maxsize=1)
-def _merged_words(path: str, pattern: str) -> MergedWords:
+def _vocabulary(path: str, pattern: str) -> BytePairs:
     """Kept by a Python worker from task to task."""
-    return MergedWords(BytePairs.load(path, pattern))
+    return BytePairs.load(path, pattern)
+
+
+def _joined(values: pa.Array, ids: np.ndarray, cuts: np.ndarray) -> list[memoryview]:
+    """For ids cut into texts: the ``values`` of each text's ids, joined."""
+    taken = values.take(pa.array(ids))
+    at = np.frombuffer(taken.buffers()[1], np.int64)[taken.offset : taken.offset + len(taken) + 1][cuts].tolist()
+    data = memoryview(taken.buffers()[2] or b"")
+    return [data[start:end] for start, end in zip(at, at[1:])]
 
 
 def ship(spark: SparkSession, path: str) -> str:
@@ -146,8 +195,13 @@ def ship(spark: SparkSession, path: str) -> str:
     return os.path.basename(path)
 
 
-def encode_texts(documents: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFrame:
-    """(doc_id, ids) of every document, with ids an array of token ids.
+RESULTS = {"ids": "array<int>", "n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
+
+
+def encode_texts(documents: DataFrame, ranks_path: str, pattern: str = PATTERN, results: Sequence[str] = ("ids",)) -> DataFrame:
+    """(doc_id, then ``results``) of every document: its token ids, their
+    number, a digest of the ids (in decimal, joined by commas) and one of the
+    bytes that they decode to.
 
     Whole texts are encoded, as ordinary text without special tokens. A null
     or empty text has no ids. Rows are kept as they are, repeated ones and
@@ -156,31 +210,41 @@ def encode_texts(documents: DataFrame, ranks_path: str, pattern: str = PATTERN)
     name = ship(documents.sparkSession, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged = _merged_words(SparkFiles.get(name), pattern)
-        words = PieceTable(lambda parts: list(map(merged.encode, parts)), limit=200_000)
+        pairs = _vocabulary(SparkFiles.get(name), pattern)
+        merged = MergedParts(pairs)
+        digest = lambda parts: pa.array([hashlib.sha256(part).hexdigest() for part in parts], pa.string())
+        make = {
+            "ids": lambda ids, cuts: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids)),
+            "n_tokens": lambda ids, cuts: pa.array(np.diff(cuts)),
+            "ids_sha256": lambda ids, cuts: digest(part[:-1] for part in _joined(pairs.numbers, ids, cuts)),
+            "decoded_sha256": lambda ids, cuts: digest(_joined(pairs.tokens, ids, cuts)),
+        }
         for batch in batches:
-            for start, end in blocks(batch.column("text"), 4 << 20):
+            for start, end in blocks(batch.column("text"), 8 << 20):
                 part = batch.slice(start, end - start)
-                coded = [b"".join(words.parts(text)[1]) if text else b"" for text in part.column("text").to_pylist()]
-                ends = np.cumsum([0, *map(len, coded)]) // 4
-                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
+                coded = merged.encode(part.column("text").to_pylist())
+                cuts = np.cumsum([0, *map(len, coded)]) // 4
+                ids = np.frombuffer(b"".join(coded), np.int32)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(make[x](ids, cuts) for x in results)], ["doc_id", *results])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
+    schema = ", ".join(["doc_id long", *(f"{x} {RESULTS[x]}" for x in results)])
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
-def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
+def decode_ids(encoded: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for."""
     name = ship(encoded.sparkSession, ranks_path)
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in encoded.schema)}, decoded binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs.load(SparkFiles.get(name))
+        pairs = _vocabulary(SparkFiles.get(name), pattern)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = [pairs.decode(ids.values.to_numpy().tolist()) for ids in part.column("ids")]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, "decoded"])
+                ids = part.column("ids")
+                cuts = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))])
+                texts = pa.array([bytes(x) for x in _joined(pairs.tokens, ids.flatten().to_numpy(), cuts)], pa.binary())
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, schema)
 
@@ -195,10 +259,4 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document, with digests of its ids (joined by
     commas) and of the text decoded from them."""
     path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    coded = encode_texts(read_table(spark, folder, "documents"), path)
-    return decode_ids(coded, path).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return encode_texts(read_table(spark, folder, "documents"), path, results=("n_tokens", "ids_sha256", "decoded_sha256"))

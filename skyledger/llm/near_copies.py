@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.components import connected_components
+from skyledger.llm.id_filter import maybe_in
 from skyledger.llm.scratch import Scratch
 from skyledger.llm.shingles import blocks, mix, powers, shingles, weighted
 from skyledger.sources.tables import read_table
@@ -190,9 +191,9 @@ def near_copies(documents: DataFrame, similarity: float = SIMILARITY) -> DataFra
         sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
         shared = scratch.store(entries.join(sizes, "bucket"), "shared")
         typical = shared.groupBy("doc_id").agg(F.sum("size").alias("typical"))
-        texts = scratch.store(
-            rows.select("doc_id", "text").join(typical.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts"
-        )
+        wanted = typical.select("doc_id")
+        texts = rows.select("doc_id", "text").where(maybe_in(wanted, "doc_id"))
+        texts = scratch.store(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
         members = shared.join(typical, "doc_id").select("bucket", "doc_id", F.struct("typical", "doc_id").alias("rank"))
         leads = members.groupBy("bucket").agg(F.max("rank").alias("lead"))
         nearest = members.join(leads, "bucket").groupBy("doc_id").agg(F.max("lead.typical").alias("_"), F.max("lead").alias("lead"))

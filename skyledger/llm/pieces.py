@@ -7,10 +7,15 @@ makes it worth keeping the result of each part.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from typing import Any
 
 
+#: A space beside other white space or at either end of a text.
+LOOSE = re.compile(r"(?:\A|[\s▁]) | (?:\Z|[\s▁])")
+
+
 def _loose(part: str) -> bool:
     """Whether white space (or its visible stand-in) touches the cut."""
     return not part or part[0].isspace() or part[-1].isspace() or part[0] == "▁" or part[-1] == "▁"

@@ -95,3 +95,26 @@ def test_corpus_records_can_be_read_at_their_offsets(spark, tokenizers_dir, tmp_
             file.seek(row.offset)
             _, _, doc_id, ids = next(token_files.records(memoryview(file.read())))
         assert (doc_id, len(ids), zlib.crc32(ids.astype("<u4"))) == (row.doc_id, row.n_tokens, row.ids_crc32)
+
+
+def test_words_merged_together_equal_the_library(tokenizers_dir):
+    import random
+
+    import tiktoken
+
+    pairs = BytePairs.load(os.path.join(tokenizers_dir, "byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=pairs.ranks, special_tokens={})
+    draw = random.Random(2)
+    letters = ["etaoin", "abcdefghijklmnopqrstuvwxyz", "aab", "éàçêü", "abАБвг龘\U0001f600"]
+    words = ["", *("".join(draw.choices(draw.choice(letters), k=draw.choice([1, 2, 5, 9, 40, 300]))) for _ in range(4000))]
+    found = [list(memoryview(ids).cast("i")) for ids in pairs.merge(words)]
+    assert found == [library._encode_single_piece(word) if word else [] for word in words]
+
+
+def test_digests_are_those_of_the_ids_and_the_text(documents, odd_texts, tokenizers_dir):
+    path = os.path.join(tokenizers_dir, "byte_bpe_multi_50k.tiktoken")
+    rows = encode_texts(documents, path, results=("ids", "n_tokens", "ids_sha256", "decoded_sha256")).orderBy("doc_id").collect()
+    for row, text in zip(rows, odd_texts, strict=True):
+        assert row.n_tokens == len(row.ids)
+        assert row.ids_sha256 == hashlib.sha256(",".join(map(str, row.ids)).encode()).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
