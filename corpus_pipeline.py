@@ -4,9 +4,8 @@ output of the one before."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skyledger.llm.byte_pairs import decode_ids, encode_texts, tokenizer_file
+from skyledger.llm.byte_pairs import encode_texts, tokenizer_file
 from skyledger.llm.decontamination import without_passages
 from skyledger.llm.near_copies import without_near_copies
 from skyledger.llm.quality_grades import fit_grades, good_documents, graded
@@ -30,11 +29,10 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to its text."""
+    """Token ids of every document, their number, and the SHA-256 digest of the
+    bytes that they decode to, which is that of the text."""
     path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    return decode_ids(encode_texts(docs, path), path).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    return encode_texts(docs, path, results=("ids", "n_tokens", "decoded_sha256"))
 
 
 STAGES = [
