@@ -12,8 +12,8 @@ is cut a second time in another way, and so on until enough parts are filled;
 of two such sets, the one that needs fewer cuts vouches for the pair.
 
 Sets that share signatures aren't expanded into pairs. Each is first compared
-with one lead of its group, again with another lead while that links most of
-them; only sets that are still apart are then compared with each other.
+with the nearest of its groups' leads, again with other leads while that links
+most of them; only sets that are still apart are then compared with each other.
 """
 
 from __future__ import annotations
@@ -218,12 +218,12 @@ def shared_signatures(documents: DataFrame) -> DataFrame:
 
 
 def lead_pairs(open_: DataFrame, turn: int) -> DataFrame:
-    """(a, b): every set b of ``open_`` (bucket, key, root) with one lead a of a
-    bucket that it's in and that isn't linked to it yet. Leads change by turn."""
+    """(a, b): every set b of ``open_`` (bucket, key, root) with the leads a of
+    its buckets that it isn't linked to yet. Leads change by turn."""
     rank = F.struct(F.xxhash64("key", F.lit(turn)).alias("order"), "key", "root")
     leads = open_.groupBy("bucket").agg(F.min(rank).alias("lead"))
     apart = open_.join(leads, "bucket").where("root != lead.root")
-    return apart.groupBy("key").agg(F.min("lead").alias("lead")).select(F.col("lead.key").alias("a"), F.col("key").alias("b"))
+    return apart.select(F.col("lead.key").alias("a"), F.col("key").alias("b")).distinct()
 
 
 def apart_pairs(open_: DataFrame, sets: DataFrame) -> DataFrame:
@@ -288,7 +288,8 @@ def linked_documents(documents: DataFrame) -> DataFrame:
         open_, links, turn = buckets.withColumn("root", F.col("key")), [], 0
         while True:
             pairs = lead_pairs(open_, turn).join(sized[0], "a").join(sized[1], "b").where(_may_link("set_a", "set_b"))
-            pairs = scratch.store(pairs.select("a", "b"), f"pairs_{turn}")
+            nearest = F.min(F.struct(_least_apart("set_a", "set_b").alias("apart"), "a")).alias("lead")
+            pairs = scratch.store(pairs.groupBy("b").agg(nearest).select("lead.a", "b"), f"pairs_{turn}")
             links.append(_links(pairs, documents, sets, scratch, f"lead_{turn}"))
             roots = _groups(links, scratch, f"lead_{turn}")
             placed = buckets.join(roots.withColumnRenamed("node", "key"), "key", "left").select("bucket", "key", F.coalesce("root", "key").alias("root"))
