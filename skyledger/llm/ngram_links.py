@@ -12,8 +12,9 @@ is cut a second time in another way, and so on until enough parts are filled;
 of two such sets, the one that needs fewer cuts vouches for the pair.
 
 Sets that share signatures aren't expanded into pairs. Each is first compared
-with the nearest of its groups' leads, again with other leads while that links
-most of them; only sets that are still apart are then compared with each other.
+with the nearest of its groups' leads, which links most of them. Sets that are
+still apart are then held against each other by their parity maps, and only
+those that may be similar become pairs.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ from skyledger.sources.tables import read_table
 WIDTH = 5
 #: Bits of a set's parity map; each differing shingle changes one of them.
 PARITY_BITS = 1024
+#: Sets that a task holds while others stream past them, and how many of these at most.
+FIRST_SETS, LATER_SETS = 1024, 1 << 14
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -217,28 +220,66 @@ def shared_signatures(documents: DataFrame) -> DataFrame:
     return together.mapInArrow(_shared, "bucket long, key long").distinct()
 
 
-def lead_pairs(open_: DataFrame, turn: int) -> DataFrame:
-    """(a, b): every set b of ``open_`` (bucket, key, root) with the leads a of
-    its buckets that it isn't linked to yet. Leads change by turn."""
-    rank = F.struct(F.xxhash64("key", F.lit(turn)).alias("order"), "key", "root")
-    leads = open_.groupBy("bucket").agg(F.min(rank).alias("lead"))
-    apart = open_.join(leads, "bucket").where("root != lead.root")
+def lead_pairs(buckets: DataFrame) -> DataFrame:
+    """(a, b): every set b of ``buckets`` (bucket, key) with the leads a of its
+    buckets."""
+    leads = buckets.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("key").alias("order"), "key")).alias("lead"))
+    apart = buckets.join(leads, "bucket").where("key != lead.key")
     return apart.select(F.col("lead.key").alias("a"), F.col("key").alias("b")).distinct()
 
 
+def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """cell, later, key, root, size, parity in order of the first two -> (a, b,
+    apart): in each cell, every later set that may be similar to one of the
+    first sets and isn't linked to it. Later sets stream past the first ones."""
+    now, first = None, []
+    for batch in batches:
+        cell, later, key, root, size = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(5))
+        parity = batch.column("parity").flatten().to_numpy().view(np.uint64).reshape(len(batch), -1)
+        edges = np.flatnonzero((cell[1:] != cell[:-1]) | (later[1:] != later[:-1])) + 1
+        found = [np.zeros((3, 0), np.int64)]
+        for start, end in zip([0, *edges.tolist()], [*edges.tolist(), len(batch)] if len(batch) else []):
+            if cell[start] != now:
+                now, first = cell[start], []
+            part = tuple(column[start:end] for column in (key, root, size, parity))
+            if not later[start]:
+                first.append(part)
+                continue
+            keys, roots, sizes, maps = first[0] if len(first) == 1 else map(np.concatenate, zip(*first))
+            first = [(keys, roots, sizes, maps)]
+            step = max(1, (1 << 17) // len(keys))
+            for at in range(0, end - start, step):
+                k, r, n, m = (column[at : at + step] for column in part)
+                apart = np.bitwise_count(maps[:, None] ^ m).sum(axis=2, dtype=np.int64)
+                i, j = np.nonzero((apart * 9 <= sizes[:, None] + n) & (roots[:, None] != r))
+                found.append(np.stack([np.minimum(keys[i], k[j]), np.maximum(keys[i], k[j]), apart[i, j]]))
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in np.concatenate(found, axis=1)], ["a", "b", "apart"])
+
+
 def apart_pairs(open_: DataFrame, sets: DataFrame) -> DataFrame:
     """(a, b, apart): all sets that share a bucket of ``open_`` (bucket, key,
     root), aren't linked yet and may be similar, with the number of shingles
     in which they differ at least. Sets of a bucket's largest group aren't held
-    against each other."""
+    against each other. Large buckets are dealt to many tasks in cells."""
     groups = open_.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
-    main = groups.agg(F.max(F.struct("n", "root"))["root"].alias("main"))
-    known = open_.join(main, "bucket").join(sets.select("key", F.struct("size", "parity").alias("set")), "key")
-    left = known.select("bucket", "main", F.col("key").alias("a"), F.col("root").alias("root_a"), F.col("set").alias("set_a"))
-    right = known.where("root != main").select("bucket", F.col("key").alias("b"), F.col("root").alias("root_b"), F.col("set").alias("set_b"))
-    once = (F.col("root_a") != F.col("root_b")) & ((F.col("root_a") == F.col("main")) | (F.col("a") < F.col("b")))
-    close = left.join(right, (left.bucket == right.bucket) & once & _may_link("set_a", "set_b"))
-    return close.select("a", "b", _least_apart("set_a", "set_b").alias("apart")).distinct()
+    groups = groups.agg(F.sum("n").alias("all"), F.max(F.struct("n", "root")).alias("main"))
+    shares = groups.select(
+        "bucket",
+        F.col("main.root").alias("main"),
+        F.ceil((F.col("all") - F.col("main.n")) / FIRST_SETS).cast("int").alias("firsts"),
+        F.ceil(F.col("all") / LATER_SETS).cast("int").alias("laters"),
+    )
+    known = open_.join(shares, "bucket").join(sets.select("key", "size", "parity"), "key")
+
+    def dealt(rows: DataFrame, own: str, other: str, later: bool) -> DataFrame:
+        """Each row in one share of its own kind, with every share of the other."""
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("key"), F.col(own)).cast("int"))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return rows.select(F.xxhash64("bucket", "firsts", "laters").alias("cell"), F.lit(later).alias("later"), "key", "root", "size", "parity")
+
+    cells = dealt(known.where("root != main"), "firsts", "laters", False).unionAll(dealt(known, "laters", "firsts", True))
+    cells = cells.repartition("cell").sortWithinPartitions("cell", "later")
+    return cells.mapInArrow(_close, "a long, b long, apart long").distinct()
 
 
 def _between_groups(pairs: DataFrame, roots: DataFrame) -> DataFrame:
@@ -285,19 +326,14 @@ def linked_documents(documents: DataFrame) -> DataFrame:
         sets = described.join(buckets.select("key").distinct(), "key", "left_semi").groupBy("key")
         sets = scratch.store(sets.agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("parity").alias("parity")), "sets")
         sized = [sets.select(F.col("key").alias(x), F.struct("size", "parity").alias(f"set_{x}")) for x in "ab"]
-        open_, links, turn = buckets.withColumn("root", F.col("key")), [], 0
-        while True:
-            pairs = lead_pairs(open_, turn).join(sized[0], "a").join(sized[1], "b").where(_may_link("set_a", "set_b"))
-            nearest = F.min(F.struct(_least_apart("set_a", "set_b").alias("apart"), "a")).alias("lead")
-            pairs = scratch.store(pairs.groupBy("b").agg(nearest).select("lead.a", "b"), f"pairs_{turn}")
-            links.append(_links(pairs, documents, sets, scratch, f"lead_{turn}"))
-            roots = _groups(links, scratch, f"lead_{turn}")
-            placed = buckets.join(roots.withColumnRenamed("node", "key"), "key", "left").select("bucket", "key", F.coalesce("root", "key").alias("root"))
-            mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-            open_ = scratch.store(placed.join(mixed, "bucket", "left_semi"), f"open_{turn}")
-            if links[-1].count() * 2 <= pairs.count():
-                break  # what is left isn't large groups of copies any more
-            turn += 1
+        pairs = lead_pairs(buckets).join(sized[0], "a").join(sized[1], "b").where(_may_link("set_a", "set_b"))
+        nearest = F.min(F.struct(_least_apart("set_a", "set_b").alias("apart"), "a")).alias("lead")
+        pairs = scratch.store(pairs.groupBy("b").agg(nearest).select("lead.a", "b"), "lead_pairs")
+        links = [_links(pairs, documents, sets, scratch, "lead")]
+        roots = _groups(links, scratch, "lead")
+        placed = buckets.join(roots.withColumnRenamed("node", "key"), "key", "left").select("bucket", "key", F.coalesce("root", "key").alias("root"))
+        mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        open_ = scratch.store(placed.join(mixed, "bucket", "left_semi"), "open")
         # Of the pairs between two groups, the closest comes first. It mostly links them, which settles the others.
         rest = scratch.store(apart_pairs(open_, sets), "rest")
         closest = _between_groups(rest, roots).groupBy(F.least("root_a", "root_b"), F.greatest("root_a", "root_b"))
