@@ -38,6 +38,9 @@ WIDTH = 5
 PARITY_BITS = 1024
 #: Sets that a task holds while others stream past them, and how many of these at most.
 FIRST_SETS, LATER_SETS = 1024, 1 << 14
+#: Signatures are grouped in cells, one for so many shingles of the corpus. A
+#: task packs so many signatures at a time, and groups so many of a cell at most.
+CELL_SHINGLES, HELD_SIGNATURES, MOST_IN_CELL = 1 << 17, 1 << 20, 1 << 22
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -132,23 +135,54 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """text -> signature, key of the set. A task signs copies once, as far as it remembers them."""
-    seen: set[int] = set()
-    for batch in batches:
-        for start, end in blocks(batch.column("text")):
-            part = batch.column("text").slice(start, end - start)
-            row, hashes = shingle_sets(part)
-            keys = _set_keys(row, hashes, len(part))
-            first = np.zeros(len(part), bool)
-            for i, key in enumerate(keys.tolist()):
-                if key not in seen:
-                    first[i] = True
-                    seen.add(key)
-            if len(seen) > 1_000_000:
-                seen.clear()
-            of, signed = signatures(row[first[row]], hashes[first[row]], len(part))
-            yield pa.RecordBatch.from_arrays([pa.array(signed.view(np.int64)), pa.array(keys[of])], ["signature", "key"])
+def _packed(signature: np.ndarray, key: np.ndarray, cells: int) -> pa.RecordBatch:
+    """(cell, sets) of signatures and the sets' keys. Cells are ranges of
+    signatures. Those of one cell are in order and stored byte by byte, since
+    their leading bytes are nearly the same and compress well."""
+    order = np.argsort(signature)
+    signature, key = signature[order], key[order]
+    cell = ((signature >> np.uint64(32)) * np.uint64(cells) >> np.uint64(32)).astype(np.int64)
+    starts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]])[: len(cell)])
+    ends = [*starts[1:].tolist(), len(cell)]
+    columns = signature.view(np.uint8).reshape(-1, 8)
+    sets = [columns[i:j].T.tobytes() + key[i:j].tobytes() for i, j in zip(starts.tolist(), ends)]
+    return pa.RecordBatch.from_arrays([pa.array(cell[starts]), pa.array(sets, pa.binary())], ["cell", "sets"])
+
+
+def _unpacked(sets: bytes) -> tuple[np.ndarray, np.ndarray]:
+    n = len(sets) // 16
+    columns = np.frombuffer(sets, np.uint8, 8 * n).reshape(8, n)
+    return np.ascontiguousarray(columns.T).view(np.uint64).ravel(), np.frombuffer(sets, np.int64, n, 8 * n)
+
+
+def _sign(cells: int):
+    """text -> packed signatures. A task signs copies once, as far as it remembers them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        held, rows = [], 0
+        for batch in batches:
+            for start, end in blocks(batch.column("text")):
+                part = batch.column("text").slice(start, end - start)
+                row, hashes = shingle_sets(part)
+                keys = _set_keys(row, hashes, len(part))
+                first = np.zeros(len(part), bool)
+                for i, key in enumerate(keys.tolist()):
+                    if key not in seen:
+                        first[i] = True
+                        seen.add(key)
+                if len(seen) > 1_000_000:
+                    seen.clear()
+                of, signed = signatures(row[first[row]], hashes[first[row]], len(part))
+                held.append((signed, keys[of]))
+                rows += len(of)
+                if rows >= HELD_SIGNATURES:
+                    yield _packed(*map(np.concatenate, zip(*held)), cells)
+                    held, rows = [], 0
+        if rows:
+            yield _packed(*map(np.concatenate, zip(*held)), cells)
+
+    return run
 
 
 def _keyed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,33 +224,49 @@ def _may_link(a: str, b: str) -> Column:
     return _least_apart(a, b) * 9 <= F.col(f"{a}.size") + F.col(f"{b}.size")
 
 
+def _buckets(signature: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
+    """(bucket, key) of the signatures that several sets share. The two
+    smallest sets of a signature name its bucket, so most signatures of the
+    same similar sets come together in one."""
+    order = np.lexsort((key, signature))
+    signature, key = signature[order], key[order]
+    new = np.ones(len(key), bool)
+    new[1:] = (signature[1:] != signature[:-1]) | (key[1:] != key[:-1])
+    signature, key = signature[new], key[new]
+    first = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
+    sizes = np.diff(np.append(first, len(key)))
+    first, some = first[sizes > 1], np.repeat(sizes > 1, sizes)
+    bucket = mix(mix(key[first].view(np.uint64)) ^ key[first + 1].view(np.uint64)).view(np.int64)
+    pairs = np.unique(np.stack([np.repeat(bucket, sizes[sizes > 1]), key[some]]), axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["bucket", "key"])
+
+
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """signature, key in this order -> bucket, key of the signatures that
-    several sets share. The two smallest sets of a signature name its bucket,
-    so most signatures of the same similar sets come together in one."""
-    signature, key, done = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
+    """Packed signatures in order of their cells -> bucket, key. In a cell too
+    large to hold, each signature is a bucket of its own."""
+    now, held, rows = None, [], 0
     for batch in batches:
-        signature = np.concatenate([signature, batch.column("signature").to_numpy()])
-        key = np.concatenate([key, batch.column("key").to_numpy()])
-        new = np.ones(len(key), bool)
-        new[1:] = (signature[1:] != signature[:-1]) | (key[1:] != key[:-1])
-        signature, key = signature[new], key[new]
-        first = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]])) if len(key) else np.zeros(0, np.int64)
-        sizes = np.diff(np.append(first, len(key)))
-        second = np.minimum(first + 1, len(key) - 1)
-        bucket = mix(mix(key[first].view(np.uint64)) ^ key[second].view(np.uint64)).view(np.int64)
-        some = np.repeat(sizes > 1, sizes)
-        some[:done] = False
-        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(bucket, sizes)[some]), pa.array(key[some])], ["bucket", "key"])
-        if len(key):  # the last signature may go on in the next batch
-            done = 2 if sizes[-1] > 1 else 0
-            signature, key = signature[first[-1] : first[-1] + 2], key[first[-1] : first[-1] + 2]
-
-
-def shared_signatures(documents: DataFrame) -> DataFrame:
-    """(bucket, key): the sets that share a signature with another set."""
-    signed = documents.select("text").mapInArrow(_sign, "signature long, key long")
-    together = signed.repartition("signature").sortWithinPartitions("signature", "key")
+        for cell, sets in zip(batch.column("cell").to_pylist(), batch.column("sets")):
+            if cell != now:
+                if held:
+                    yield _buckets(*map(np.concatenate, zip(*held)))
+                now, held, rows = cell, [], 0
+            held.append(_unpacked(sets.as_py()))
+            rows += len(held[-1][0])
+            if rows > MOST_IN_CELL:
+                for signature, key in held:
+                    yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(key)], ["bucket", "key"])
+                held = []
+    if held:
+        yield _buckets(*map(np.concatenate, zip(*held)))
+
+
+def shared_signatures(documents: DataFrame, shingles: int) -> DataFrame:
+    """(bucket, key): the sets that share a signature with another set.
+    ``shingles`` is about the number of shingles of all documents."""
+    cells = shingles // CELL_SHINGLES + 1
+    signed = documents.select("text").mapInArrow(_sign(cells), "cell long, sets binary")
+    together = signed.repartition("cell").sortWithinPartitions("cell")
     return together.mapInArrow(_shared, "bucket long, key long").distinct()
 
 
@@ -322,7 +372,8 @@ def linked_documents(documents: DataFrame) -> DataFrame:
     with Scratch(documents.sparkSession, "ngram_links") as scratch:
         described = documents.mapInArrow(_describe, "doc_id long, size long, key long, parity array<long>")
         described = scratch.store(described, "described", keep=True)
-        buckets = scratch.store(shared_signatures(documents), "buckets")
+        shingles = described.agg(F.sum("size")).first()[0] or 0
+        buckets = scratch.store(shared_signatures(documents, shingles), "buckets")
         sets = described.join(buckets.select("key").distinct(), "key", "left_semi").groupBy("key")
         sets = scratch.store(sets.agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("parity").alias("parity")), "sets")
         sized = [sets.select(F.col("key").alias(x), F.struct("size", "parity").alias(f"set_{x}")) for x in "ab"]

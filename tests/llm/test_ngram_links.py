@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
+from skyledger.llm import ngram_links
 from skyledger.llm.ngram_links import linked_documents, signatures
 
 
@@ -57,3 +59,22 @@ def test_similar_sets_always_share_a_signature():
         a, b = np.concatenate([common, extra[:cut]]), np.concatenate([common, extra[cut:]])
         row, signed = signatures(np.repeat([0, 1], [len(a), len(b)]), np.concatenate([a, b]), 2)
         assert set(signed[row == 0].tolist()) & set(signed[row == 1].tolist()), size
+
+
+def test_sets_of_a_signature_come_together_from_several_packs(monkeypatch):
+    draw = np.random.default_rng(8)
+    signature = np.concatenate([draw.integers(0, 1 << 64, 300, np.uint64, endpoint=False), [np.uint64(7)] * 3])
+    signature = np.concatenate([signature, signature[:40]])
+    key = np.arange(len(signature)) - 50
+    sets_of = {s: set(key[signature == s].tolist()) for s in signature.tolist()}
+    packs = [ngram_links._packed(signature[i::3], key[i::3], 4) for i in range(3)]
+    rows = sorted((row for pack in packs for row in pack.to_pylist()), key=lambda row: row["cell"])
+    together = [pa.RecordBatch.from_pylist(rows[i : i + 2]) for i in range(0, len(rows), 2)]
+    for most in (ngram_links.MOST_IN_CELL, 60):  # the second is too small to hold a cell
+        monkeypatch.setattr(ngram_links, "MOST_IN_CELL", most)
+        buckets: dict = {}
+        for batch in ngram_links._shared(iter(together)):
+            for row in batch.to_pylist():
+                buckets.setdefault(row["bucket"], set()).add(row["key"])
+        found = {frozenset(keys) for keys in buckets.values() if len(keys) > 1}
+        assert found == {frozenset(keys) for keys in sets_of.values() if len(keys) > 1}
