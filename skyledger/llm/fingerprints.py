@@ -122,11 +122,12 @@ def compare_versions(texts: DataFrame) -> DataFrame:
     """Add fingerprints of ``text`` and ``edited_text`` to every row, in place
     of the texts: fingerprint, edited_fingerprint, near_edited (their
     likeness), n_chars, and common_start, the number of characters up to the
-    first difference. Null texts count as empty; all other columns are kept.
+    first difference. Null texts count as empty. All other columns are kept,
+    but for those that have the name of an added one.
     """
-    kept = [f for f in texts.schema if f.name not in ("text", "edited_text")]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
     added = {"n_chars": "long", "fingerprint": "string", "edited_fingerprint": "string", "near_edited": "double", "common_start": "long"}
+    kept = [f for f in texts.schema if f.name not in ("text", "edited_text", *added)]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
@@ -140,7 +141,7 @@ def compare_versions(texts: DataFrame) -> DataFrame:
                 columns = [pa.array(n_chars, pa.int64()), pa.array(old), pa.array(new), pa.array(likeness(old, new)), pa.array(start, pa.int64())]
                 yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), *columns], [*(f.name for f in kept), *added])
 
-    return texts.mapInArrow(run, ", ".join([schema, *(f"{name} {kind}" for name, kind in added.items())]))
+    return texts.mapInArrow(run, ", ".join([*filter(None, [schema]), *(f"{name} {kind}" for name, kind in added.items())]))
 
 
 def compare_fingerprints(pairs: DataFrame, first: str, second: str, name: str) -> DataFrame:

@@ -64,7 +64,7 @@ def signatures(row: np.ndarray, keys: np.ndarray, weights: np.ndarray, texts: in
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, copy_key, text -> doc_id, copy_key, bands, sketch.
+    """doc_id, key, text -> doc_id, key, bands, sketch.
 
     The sketch packs four bits of every slot, which is enough to estimate a
     similarity. Texts without words have no bands."""
@@ -83,13 +83,13 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"),
-                    part.column("copy_key"),
+                    part.column("key"),
                     pa.ListArray.from_arrays(ends, pa.array(bands[some].ravel().view(np.int64))),
                     pa.ListArray.from_arrays(
                         np.arange(0, sketch.size + 1, sketch.shape[1], dtype=np.int32), pa.array(sketch.ravel().view(np.int64))
                     ),
                 ],
-                ["doc_id", "copy_key", "bands", "sketch"],
+                ["doc_id", "key", "bands", "sketch"],
             )
 
 
@@ -132,13 +132,13 @@ def _verify(least: float):
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose texts (doc_id, text) are similar.
+    """Those of ``pairs`` (a, b) whose texts (key, text) are similar.
 
     The partners of a text come to it in shares of about PAIRS_PER_TASK, each
     led by a copy of the text, and stream past it."""
     shares = pairs.groupBy("a").agg(F.ceil(F.count("*") / PAIRS_PER_TASK).cast("int").alias("shares"))
     heads = (
-        shares.join(texts.withColumnRenamed("doc_id", "a"), "a")
+        shares.join(texts.withColumnRenamed("key", "a"), "a")
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
         .select("a", "share", F.lit(None).cast("long").alias("b"), "text")
     )
@@ -146,7 +146,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float = SIMILARITY)
         pairs.join(shares, "a")
         .withColumn("share", F.pmod(F.xxhash64("b"), F.col("shares")).cast("int"))
         .select("a", "share", "b")
-        .join(texts.withColumnRenamed("doc_id", "b"), "b")
+        .join(texts.withColumnRenamed("key", "b"), "b")
         .select("a", "share", "b", "text")
     )
     together = heads.unionAll(members).repartition("a", "share").sortWithinPartitions("a", "share", F.col("b").asc_nulls_first())
@@ -172,47 +172,44 @@ def near_copies(documents: DataFrame, similarity: float = SIMILARITY) -> DataFra
 
     ``documents`` needs doc_id and text; other columns are ignored. A null
     text counts as empty, and empty texts are copies of each other. Rows with
-    a null doc_id are left out; rows that repeat a doc_id give one row. An
-    empty table gives an empty result.
+    a null doc_id are left out. Rows that repeat a doc_id give one row; if
+    their texts differ, the document is linked with whatever one of them is
+    similar to. Whole texts are told apart by hashes of 64 bits. An empty
+    table gives an empty result.
     """
     spark = documents.sparkSession
-    rows = documents.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("long"), F.md5(F.coalesce("text", F.lit(""))).alias("copy_key"), F.coalesce("text", F.lit("")).alias("text")
-    )
+    rows = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = rows.select("doc_id", F.xxhash64("text").alias("key"), "text")
     with Scratch(spark, "near_copies") as scratch:
-        signed = scratch.store(rows.mapInArrow(_sign, "doc_id long, copy_key string, bands array<long>, sketch array<long>"), "signed")
-        firsts = signed.groupBy("copy_key").agg(F.min("doc_id").alias("first"))
-        copies = scratch.store(signed.select("doc_id", "copy_key").join(firsts, "copy_key").select("doc_id", "first"), "copies")
-        # One text stands for all its exact copies.
-        lone = signed.join(copies.where("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        entries = lone.select("doc_id", F.posexplode("bands").alias("band", "value")).select(
-            F.xxhash64("band", "value").alias("bucket"), "band", "doc_id"
-        )
+        signed = scratch.store(rows.mapInArrow(_sign, "doc_id long, key long, bands array<long>, sketch array<long>"), "signed")
+        # Exact copies have the same key, and one signature stands for them all.
+        signs = scratch.store(signed.select("key", "bands", "sketch").dropDuplicates(["key"]), "signs")
+        entries = signs.select("key", F.posexplode("bands").alias("band", "value")).select(F.xxhash64("band", "value").alias("bucket"), "band", "key")
         sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
         shared = scratch.store(entries.join(sizes, "bucket"), "shared")
-        typical = shared.groupBy("doc_id").agg(F.sum("size").alias("typical"))
-        wanted = typical.select("doc_id")
-        texts = rows.select("doc_id", "text").where(maybe_in(wanted, "doc_id"))
-        texts = scratch.store(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
-        members = shared.join(typical, "doc_id").select("bucket", "doc_id", F.struct("typical", "doc_id").alias("rank"))
+        typical = shared.groupBy("key").agg(F.sum("size").alias("typical"))
+        wanted = typical.select("key")
+        texts = rows.select("key", "text").where(maybe_in(wanted, "key"))
+        texts = scratch.store(texts.join(wanted, "key", "left_semi").dropDuplicates(["key"]), "texts")
+        members = shared.join(typical, "key").select("bucket", "key", F.struct("typical", "key").alias("rank"))
         leads = members.groupBy("bucket").agg(F.max("rank").alias("lead"))
-        nearest = members.join(leads, "bucket").groupBy("doc_id").agg(F.max("lead.typical").alias("_"), F.max("lead").alias("lead"))
-        stars = nearest.select(F.col("lead.doc_id").alias("a"), F.col("doc_id").alias("b")).where("a != b")
+        nearest = members.join(leads, "bucket").groupBy("key").agg(F.max("lead").alias("lead"))
+        stars = nearest.select(F.col("lead.key").alias("a"), F.col("key").alias("b")).where("a != b")
         links = scratch.store(similar_pairs(stars, texts, similarity), "star_links")
         grouped = scratch.store(connected_components(links.select("a", "b"), scratch, "stars"), "grouped")
 
-        placed = shared.select("bucket", "band", "doc_id").join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "bucket", "band", "doc_id", F.coalesce("root", "doc_id").alias("root")
+        placed = shared.select("bucket", "band", "key").join(grouped.withColumnRenamed("node", "key"), "key", "left").select(
+            "bucket", "band", "key", F.coalesce("root", "key").alias("root")
         )
         # Most texts of a bucket are in one group by now. Only the others need
         # a partner, so the group's texts aren't held against each other.
         groups = placed.groupBy("bucket", "root").agg(F.count("*").alias("size")).groupBy("bucket")
         mixed = groups.agg(F.count("*").alias("groups"), F.max(F.struct("size", "root")).alias("most")).where("groups > 1")
         mixed = mixed.select("bucket", F.col("most.root").alias("main"))
-        signs = signed.select("doc_id", F.struct("bands", "sketch").alias("sign")).dropDuplicates(["doc_id"])
-        open_ = scratch.store(placed.join(mixed, "bucket").join(signs, "doc_id"), "open")
-        left = open_.select("bucket", "band", "main", F.col("doc_id").alias("a"), F.col("root").alias("root_a"), F.col("sign").alias("sign_a"))
-        right = open_.where("root != main").select("bucket", F.col("doc_id").alias("b"), F.col("root").alias("root_b"), F.col("sign").alias("sign_b"))
+        open_ = placed.join(mixed, "bucket").join(signs.select("key", F.struct("bands", "sketch").alias("sign")), "key")
+        open_ = scratch.store(open_, "open")
+        left = open_.select("bucket", "band", "main", F.col("key").alias("a"), F.col("root").alias("root_a"), F.col("sign").alias("sign_a"))
+        right = open_.where("root != main").select("bucket", F.col("key").alias("b"), F.col("root").alias("root_b"), F.col("sign").alias("sign_b"))
         apart = (F.col("root_a") != F.col("root_b")) & ((F.col("root_a") == F.col("main")) | (F.col("a") < F.col("b")))
         close = _agreement("sign_a.sketch", "sign_b.sketch") >= similarity - SLACK
         # A pair that shares several bands comes from the first of them only.
@@ -221,14 +218,17 @@ def near_copies(documents: DataFrame, similarity: float = SIMILARITY) -> DataFra
         rest = left.join(right, (left.bucket == right.bucket) & apart & close & first).select("a", "b")
         rest = scratch.store(rest, "rest")
         more = scratch.store(similar_pairs(rest, texts, similarity), "more_links")
-        joined = connected_components(links.select("a", "b").unionAll(more.select("a", "b")), scratch, "all")
-        result = (
-            copies.withColumnRenamed("first", "node")
-            .join(joined, "node", "left")
-            .select("doc_id", F.coalesce("root", "node").alias("class_id"))
-            .dropDuplicates(["doc_id"])
-        )
-        return scratch.store(result, "classes", keep=True)
+
+        ids = signed.select("doc_id", "key")
+        several = ids.groupBy("doc_id").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("doc_id", "a")
+        same_id = ids.join(several, "doc_id").where("key != a").select("a", F.col("key").alias("b"))
+        joined = connected_components(links.select("a", "b").unionAll(more.select("a", "b")).unionAll(same_id), scratch, "all")
+        lowest = ids.groupBy("key").agg(F.min("doc_id").alias("lowest"))
+        linked = lowest.join(joined.withColumnRenamed("node", "key"), "key", "left").select("key", F.coalesce("root", "key").alias("root"), "lowest")
+        linked = scratch.store(linked, "linked")
+        classes = linked.groupBy("root").agg(F.min("lowest").alias("class_id"))
+        named = linked.select("key", "root").join(classes, "root").select("key", "class_id")
+        return scratch.store(ids.distinct().join(named, "key").select("doc_id", "class_id").distinct(), "classes", keep=True)
 
 
 def without_near_copies(documents: DataFrame) -> DataFrame:

@@ -130,17 +130,18 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 
 def graded(labels: DataFrame) -> DataFrame:
     """(doc_id, grade) from labels (doc_id, quality, toxic). A document with
-    several labels has its lowest grade; rows without a quality are unrated."""
+    several labels has its lowest grade; rows that are neither toxic nor have a
+    quality are unrated."""
     grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 0, POOR).otherwise(GOOD)
-    return labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min(grade).alias("grade"))
+    return labels.where("doc_id IS NOT NULL AND (quality IS NOT NULL OR toxic = 1)").groupBy("doc_id").agg(F.min(grade).alias("grade"))
 
 
 def fit_grades(documents: DataFrame, ratings: DataFrame, sample: int = RATED_SAMPLE) -> OrdinalModel:
     """Fit a model on up to ``sample`` rated documents, chosen by a hash of
-    their id. Without ratings, every document gets the same scores, which
+    their id; of rows that repeat an id, one is used. Without ratings, every document gets the same scores, which
     say nothing about it, and is kept."""
     chosen = ratings.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rated = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("grade", "text")
+    rated = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "grade", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,9 +150,12 @@ def fit_grades(documents: DataFrame, ratings: DataFrame, sample: int = RATED_SAM
                 row, bucket = features(part.column("text"))
                 order = np.argsort(row, kind="stable")
                 found = np.split(bucket[order].astype(np.int32), np.cumsum(np.bincount(row, minlength=len(part)))[:-1])
-                yield pa.RecordBatch.from_arrays([part.column("grade"), pa.array([x.tobytes() for x in found], pa.binary())], ["grade", "features"])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("grade"), pa.array([x.tobytes() for x in found], pa.binary())], ["doc_id", "grade", "features"]
+                )
 
-    rows = rated.mapInArrow(run, "grade int, features binary").collect()
+    described = rated.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(run, "doc_id long, grade int, features binary")
+    rows = sorted(described.groupBy("doc_id", "grade").agg(F.min("features").alias("features")).collect())
     found = [np.frombuffer(r.features, np.int32) for r in rows]
     row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(x) for x in found])
     return OrdinalModel.fit(row, np.concatenate([*found, np.zeros(0, np.int32)]), np.array([r.grade for r in rows], np.int64))

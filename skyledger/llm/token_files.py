@@ -165,11 +165,11 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 def token_positions(index: DataFrame) -> DataFrame:
-    """Add ``start``, the number of ids in all records before each one. Files
-    are numbered by their range, so only one total for each file is ordered as
+    """Add ``start``, the number of ids in all records before each one. Each
+    file covers a range of ids, so only one total for each file is ordered as
     a whole; records are summed up within their file."""
-    totals = index.groupBy("file").agg(F.sum("n_tokens").alias("total"))
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    totals = index.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("total"))
+    before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     files = totals.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("earlier"))
     inside = Window.partitionBy("file").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     return index.join(files, "file").withColumn("start", F.col("earlier") + F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))).drop("earlier")

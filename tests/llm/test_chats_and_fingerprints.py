@@ -78,3 +78,9 @@ def test_versions_of_odd_texts(spark, odd_texts):
         a, b = text or "", edited or ""
         assert (row.n_chars, row.common_start, row.note) == (len(a), len(os.path.commonprefix([a, b])), "kept")
         assert (row.fingerprint == row.edited_fingerprint) == (a == b) and 0 <= row.near_edited <= 1
+
+
+def test_columns_named_like_results_give_way(spark):
+    rows = [(1, "some text", "some", 99, 0.5)]
+    found = compare_versions(spark.createDataFrame(rows, "doc_id long, text string, edited_text string, n_chars long, near_edited double")).first()
+    assert (found.doc_id, found.n_chars, found.common_start) == (1, 9, 4)

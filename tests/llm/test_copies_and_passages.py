@@ -67,6 +67,13 @@ def test_classes_are_the_components_of_similar_texts(spark):
     assert sorted((r.doc_id, r.class_id) for r in found) == [(i, root(i)) for i in range(len(texts))]
 
 
+def test_a_document_with_two_texts_is_linked_by_both(spark):
+    one, other = " ".join(_prose(1, 60)), " ".join(_prose(2, 60))
+    rows = [(4, one), (4, other), (4, other), (5, f"{one} more"), (6, f"{other} more"), (7, "alone"), (8, "alone"), (3, "by itself")]
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(3, 3), (4, 4), (5, 4), (6, 4), (7, 7), (8, 7)]
+
+
 def test_no_documents_have_no_classes(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -39,10 +39,15 @@ def test_grades_hold_on_unseen_documents(rated):
     assert kept.columns == rated.columns and 290 <= kept.count() <= 310
 
 
+def test_rows_that_repeat_a_document_are_used_once(rated):
+    ratings = graded(rated)
+    assert fit_grades(rated.unionAll(rated).unionAll(rated), ratings, sample=50).ratings == 50
+
+
 def test_grades_of_odd_texts_and_without_labels(spark, rated, odd_texts):
     odd = spark.createDataFrame(list(enumerate(odd_texts)), "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1, None), (1, 0, 0), (2, None, 1), (None, 1, 1), (9, 1, 0)], "doc_id long, quality int, toxic int")
-    assert sorted(map(tuple, graded(labels).collect())) == [(1, 1), (9, 2)]
+    assert sorted(map(tuple, graded(labels).collect())) == [(1, 1), (2, 0), (9, 2)]
     for ratings in (graded(labels), graded(labels.where("false"))):
         assert grade_documents(odd, fit_grades(odd, ratings)).count() == len(odd_texts)
     for ratings in (graded(labels.where("false")), graded(labels).withColumn("doc_id", F.col("doc_id") + 1000)):

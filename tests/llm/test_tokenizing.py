@@ -81,6 +81,13 @@ def test_empty_tables(spark, documents, tokenizers_dir, tmp_path):
     assert token_files.token_positions(token_files.read_index(spark, str(tmp_path / "none"))).count() == 0
 
 
+def test_files_are_in_order_of_their_documents_whatever_their_names(spark):
+    rows = [("part-100000-x", 30, 0, 5), ("part-99999-x", 10, 0, 2), ("part-99999-x", 20, 40, 3), ("part-100001-x", 40, 0, 1)]
+    index = spark.createDataFrame(rows, "file string, doc_id long, offset long, n_tokens long")
+    found = token_files.token_positions(index).select("doc_id", "start").collect()
+    assert sorted(map(tuple, found)) == [(10, 0), (20, 2), (30, 5), (40, 10)]
+
+
 def test_digest_of_ids_is_of_decimal_numbers(spark):
     row = spark.createDataFrame([([5, 12],)], "ids array<int>").select(F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256)).first()
     assert row[0] == hashlib.sha256(b"5,12").hexdigest()
