@@ -13,8 +13,9 @@ of two such sets, the one that needs fewer cuts vouches for the pair.
 
 Sets that share signatures aren't expanded into pairs. Each is first compared
 with the nearest of its groups' leads, which links most of them. Sets that are
-still apart are then held against each other by their parity maps, and only
-those that may be similar become pairs.
+still apart are then held against each other by their parity maps. Of two
+groups, only the closest sets become a pair at first, which mostly links them;
+all pairs that may be similar are tested between groups still apart after that.
 """
 
 from __future__ import annotations
@@ -278,38 +279,55 @@ def lead_pairs(buckets: DataFrame) -> DataFrame:
     return apart.select(F.col("lead.key").alias("a"), F.col("key").alias("b")).distinct()
 
 
-def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """cell, later, key, root, size, parity in order of the first two -> (a, b,
-    apart): in each cell, every later set that may be similar to one of the
-    first sets and isn't linked to it. Later sets stream past the first ones."""
-    now, first = None, []
-    for batch in batches:
-        cell, later, key, root, size = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(5))
-        parity = batch.column("parity").flatten().to_numpy().view(np.uint64).reshape(len(batch), -1)
-        edges = np.flatnonzero((cell[1:] != cell[:-1]) | (later[1:] != later[:-1])) + 1
-        found = [np.zeros((3, 0), np.int64)]
-        for start, end in zip([0, *edges.tolist()], [*edges.tolist(), len(batch)] if len(batch) else []):
-            if cell[start] != now:
-                now, first = cell[start], []
-            part = tuple(column[start:end] for column in (key, root, size, parity))
-            if not later[start]:
-                first.append(part)
-                continue
-            keys, roots, sizes, maps = first[0] if len(first) == 1 else map(np.concatenate, zip(*first))
-            first = [(keys, roots, sizes, maps)]
-            step = max(1, (1 << 17) // len(keys))
-            for at in range(0, end - start, step):
-                k, r, n, m = (column[at : at + step] for column in part)
-                apart = np.bitwise_count(maps[:, None] ^ m).sum(axis=2, dtype=np.int64)
-                i, j = np.nonzero((apart * 9 <= sizes[:, None] + n) & (roots[:, None] != r))
-                found.append(np.stack([np.minimum(keys[i], k[j]), np.maximum(keys[i], k[j]), apart[i, j]]))
-        yield pa.RecordBatch.from_arrays([pa.array(column) for column in np.concatenate(found, axis=1)], ["a", "b", "apart"])
-
-
-def apart_pairs(open_: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b, apart): all sets that share a bucket of ``open_`` (bucket, key,
-    root), aren't linked yet and may be similar, with the number of shingles
-    in which they differ at least. Sets of a bucket's largest group aren't held
+def _nearest(found: np.ndarray) -> np.ndarray:
+    """Of the pairs (low, high, apart, a, b) between two groups, the closest."""
+    found = found[:, np.lexsort(found[::-1])]
+    new = np.ones(found.shape[1], bool)
+    new[1:] = (found[:2, 1:] != found[:2, :-1]).any(axis=0)
+    return found[:, new]
+
+
+def _close(nearest: bool):
+    """cell, later, key, root, size, parity in order of the first two -> (low,
+    high, apart, a, b): in each cell, every later set that may be similar to
+    one of the first sets and isn't linked to it, with the groups of both; or
+    only the nearest of each two groups. Later sets stream past the first ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, first = None, []
+        for batch in batches:
+            cell, later, key, root, size = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(5))
+            parity = batch.column("parity").flatten().to_numpy().view(np.uint64).reshape(len(batch), -1)
+            edges = np.flatnonzero((cell[1:] != cell[:-1]) | (later[1:] != later[:-1])) + 1
+            found = [np.zeros((5, 0), np.int64)]
+            for start, end in zip([0, *edges.tolist()], [*edges.tolist(), len(batch)] if len(batch) else []):
+                if cell[start] != now:
+                    now, first = cell[start], []
+                part = tuple(column[start:end] for column in (key, root, size, parity))
+                if not later[start]:
+                    first.append(part)
+                    continue
+                keys, roots, sizes, maps = first[0] if len(first) == 1 else map(np.concatenate, zip(*first))
+                first = [(keys, roots, sizes, maps)]
+                step = max(1, (1 << 17) // len(keys))
+                for at in range(0, end - start, step):
+                    k, r, n, m = (column[at : at + step] for column in part)
+                    apart = np.bitwise_count(maps[:, None] ^ m).sum(axis=2, dtype=np.int64)
+                    i, j = np.nonzero((apart * 9 <= sizes[:, None] + n) & (roots[:, None] != r))
+                    ends = [np.sort([x[i], y[j]], axis=0) for x, y in ((roots, r), (keys, k))]
+                    pairs = np.stack([*ends[0], apart[i, j], *ends[1]])
+                    found.append(_nearest(pairs) if nearest else pairs)
+            pairs = np.concatenate(found, axis=1)
+            pairs = _nearest(pairs) if nearest else np.unique(pairs, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in pairs], ["low", "high", "apart", "a", "b"])
+
+    return run
+
+
+def apart_pairs(open_: DataFrame, sets: DataFrame, nearest: bool) -> DataFrame:
+    """(a, b): all sets that share a bucket of ``open_`` (bucket, key, root),
+    aren't linked yet and may be similar; with ``nearest``, only those of each
+    two groups that differ least. Sets of a bucket's largest group aren't held
     against each other. Large buckets are dealt to many tasks in cells."""
     groups = open_.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
     groups = groups.agg(F.sum("n").alias("all"), F.max(F.struct("n", "root")).alias("main"))
@@ -329,15 +347,17 @@ def apart_pairs(open_: DataFrame, sets: DataFrame) -> DataFrame:
 
     cells = dealt(known.where("root != main"), "firsts", "laters", False).unionAll(dealt(known, "laters", "firsts", True))
     cells = cells.repartition("cell").sortWithinPartitions("cell", "later")
-    return cells.mapInArrow(_close, "a long, b long, apart long").distinct()
+    pairs = cells.mapInArrow(_close(nearest), "low long, high long, apart long, a long, b long")
+    if nearest:
+        return pairs.groupBy("low", "high").agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select("pair.a", "pair.b")
+    return pairs.select("a", "b").distinct()
 
 
-def _between_groups(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """Add the groups of both sets to ``pairs``; leave out pairs within one."""
-    for x in "ab":
-        pairs = pairs.join(roots.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")), x, "left")
-        pairs = pairs.withColumn(f"root_{x}", F.coalesce(f"root_{x}", x))
-    return pairs.where("root_a != root_b")
+def _still_open(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """(bucket, key, root) of the buckets whose sets are in several groups."""
+    placed = buckets.join(roots.withColumnRenamed("node", "key"), "key", "left").select("bucket", "key", F.coalesce("root", "key").alias("root"))
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return placed.join(mixed, "bucket", "left_semi")
 
 
 def _links(pairs: DataFrame, documents: DataFrame, sets: DataFrame, scratch: Scratch, name: str) -> DataFrame:
@@ -382,16 +402,12 @@ def linked_documents(documents: DataFrame) -> DataFrame:
         pairs = scratch.store(pairs.groupBy("b").agg(nearest).select("lead.a", "b"), "lead_pairs")
         links = [_links(pairs, documents, sets, scratch, "lead")]
         roots = _groups(links, scratch, "lead")
-        placed = buckets.join(roots.withColumnRenamed("node", "key"), "key", "left").select("bucket", "key", F.coalesce("root", "key").alias("root"))
-        mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        open_ = scratch.store(placed.join(mixed, "bucket", "left_semi"), "open")
-        # Of the pairs between two groups, the closest comes first. It mostly links them, which settles the others.
-        rest = scratch.store(apart_pairs(open_, sets), "rest")
-        closest = _between_groups(rest, roots).groupBy(F.least("root_a", "root_b"), F.greatest("root_a", "root_b"))
-        closest = scratch.store(closest.agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select("pair.a", "pair.b"), "closest")
+        open_ = scratch.store(_still_open(buckets, roots), "open")
+        closest = scratch.store(apart_pairs(open_, sets, nearest=True), "closest")
         links.append(_links(closest, documents, sets, scratch, "closest"))
         roots = _groups(links, scratch, "closest")
-        rest = _between_groups(rest.join(closest, ["a", "b"], "left_anti"), roots).select("a", "b")
+        open_ = scratch.store(_still_open(open_.select("bucket", "key"), roots), "still_open")
+        rest = apart_pairs(open_, sets, nearest=False).join(closest, ["a", "b"], "left_anti")
         links.append(_links(scratch.store(rest, "others"), documents, sets, scratch, "others"))
         roots = _groups(links, scratch, "all")
         lowest = described.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("lowest"))
