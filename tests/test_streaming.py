@@ -7,8 +7,11 @@ import os
 import tempfile
 import time
 
+from pyspark.sql import functions as F
+
 from skyledger.config import FLIGHT_FILE_HEADERS
 from skyledger.operators import conform, model
+from skyledger.streaming import deliveries
 from skyledger.streaming.deliveries import FactUpsert, delivery_stream, run_until_caught_up
 from skyledger.streaming.file_ingest import FileIngest, landed_files
 from tests.test_edge_cases import _registries, raw
@@ -43,13 +46,32 @@ def test_fact_upsert_merges_by_key_and_replays_idempotently(spark):
     assert sum(hourly.values()) == 2
 
 
+def test_a_delivery_reads_the_stored_legs_once(spark, monkeypatch):
+    sink, read = _sink(spark), spark.sparkContext.accumulator(0)
+    stored = deliveries._read_or_none
+
+    def seen(_flight_no):
+        read.add(1)
+        return True
+
+    def counted(*args):
+        table = stored(*args)
+        return None if table is None else table.where(F.udf(seen, "boolean")("flight_no"))
+
+    monkeypatch.setattr(deliveries, "_read_or_none", counted)
+    sink(raw(spark, [{"flight_no": f"{i:04d}"} for i in range(5)]), 0)
+    sink(raw(spark, [{"flight_no": "0004"}, {"flight_no": "0005"}]), 1)
+    assert read.value == 5
+    assert spark.read.parquet(sink.fact_path).count() == 6
+
+
 def test_stream_restart_resumes_without_repeats(spark):
     landing, checkpoint = folder(), folder()
     sink = _sink(spark)
     schema = raw(spark, []).schema
-    deliveries = [raw(spark, [{"flight_no": f"{i:04d}"}]) for i in range(4)]
+    landed = [raw(spark, [{"flight_no": f"{i:04d}"}]) for i in range(4)]
     now = time.time() - 1000
-    for i, d in enumerate(deliveries[:2]):
+    for i, d in enumerate(landed[:2]):
         path = f"{landing}/d{i}"
         d.coalesce(1).write.parquet(path)
         for name in os.listdir(path):
@@ -58,7 +80,7 @@ def test_stream_restart_resumes_without_repeats(spark):
         return delivery_stream(spark, f"{landing}/*", schema)
 
     run_until_caught_up(stream(), sink, checkpoint)
-    for i, d in enumerate(deliveries[2:], start=2):
+    for i, d in enumerate(landed[2:], start=2):
         d.coalesce(1).write.parquet(f"{landing}/d{i}")
     run_until_caught_up(stream(), sink, checkpoint)
     facts = spark.read.parquet(sink.fact_path)
