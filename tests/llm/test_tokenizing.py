@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import token_files
-from skyledger.llm.byte_pairs import PATTERN, BytePairs, decode_ids, encode_texts
+from skyledger.llm.byte_pairs import PATTERN, BytePairs, decode_ids, encode_texts, merged_parts
 from skyledger.llm.token_counts import count_tokens
 
 
@@ -125,3 +125,20 @@ def test_digests_are_those_of_the_ids_and_the_text(documents, odd_texts, tokeniz
         assert row.n_tokens == len(row.ids)
         assert row.ids_sha256 == hashlib.sha256(",".join(map(str, row.ids)).encode()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+
+
+def test_encoding_a_block_of_texts_takes_little_memory(tokenizers_dir):
+    import random
+    import tracemalloc
+
+    merged = merged_parts(BytePairs.load(os.path.join(tokenizers_dir, "byte_bpe_multi_50k.tiktoken")))
+    draw = random.Random(5)
+    words = ["".join(draw.choices("etaoinshrdlu", k=6)) for _ in range(2000)]
+    texts = [" ".join(draw.choices(words, k=1000)) for _ in range(500)]
+    merged.encode(texts[:20])
+    tracemalloc.start()
+    found = merged.encode(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Beyond the result: less than three bytes for each one of the texts.
+    assert peak - sum(map(len, found)) < 3 * sum(map(len, texts))
