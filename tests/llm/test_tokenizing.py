@@ -127,6 +127,23 @@ def test_digests_are_those_of_the_ids_and_the_text(documents, odd_texts, tokeniz
         assert row.decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_parts_are_joined_as_the_library_encodes_whole_texts(odd_texts, tokenizers_dir):
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    texts = [
+        *odd_texts, "Été, là. Élan\nNew line, Ġwise Ċ.\n\nTwo \n lines\n", "\nFirst", "end\n", "a.\n'll be, no\tb \r c", "ĳssel ǅ ʰ 12,5 x,y it's.",
+        "long " + "龘" * 150 + " long " + "龘" * 150, "▁ a\n▁b", "",
+    ]
+    path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
+    library, parts = Tokenizer.from_file(path), token_files._encoded_parts(path, 2)
+    pairs = BytePairs.load(os.path.join(tokenizers_dir, "byte_bpe_multi_50k.tiktoken"))
+    other, merged = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=pairs.ranks, special_tokens={}), merged_parts(pairs, limit=20)
+    for _ in range(3):  # with empty, filled and restarted tables
+        assert [list(memoryview(ids).cast("H")) for ids in parts.encode(texts)] == [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert [list(memoryview(ids).cast("i")) for ids in merged.encode(texts)] == [other.encode_ordinary(text or "") for text in texts]
+
+
 def test_encoding_a_block_of_texts_takes_little_memory(tokenizers_dir):
     import random
     import tracemalloc
