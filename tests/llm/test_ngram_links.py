@@ -78,3 +78,23 @@ def test_sets_of_a_signature_come_together_from_several_packs(monkeypatch):
                 buckets.setdefault(row["bucket"], set()).add(row["key"])
         found = {frozenset(keys) for keys in buckets.values() if len(keys) > 1}
         assert found == {frozenset(keys) for keys in sets_of.values() if len(keys) > 1}
+
+
+def test_long_texts_with_little_in_common_are_told_apart_by_their_maps():
+    draw = random.Random(9)
+    shared = [f"s{i}" for i in range(200)]
+    texts = [" ".join(shared + [f"{i}w{draw.random()}" for _ in range(size)]) for i, size in enumerate([4000, 4100, 3000, 7000])]
+    texts.append(" ".join(texts[0].split()[:-300]))
+    documents = pa.RecordBatch.from_pydict({"doc_id": range(5), "text": texts})
+    sets = pa.Table.from_batches(ngram_links._describe(iter([documents]))).combine_chunks()
+    columns = {name: sets.column(name).combine_chunks() for name in ("key", "size", "parity")}
+    cells = [
+        pa.RecordBatch.from_arrays(
+            [pa.array([0] * 5), pa.array([later] * 5), columns["key"], columns["key"], columns["size"], columns["parity"]],
+            ["cell", "later", "key", "root", "size", "parity"],
+        )
+        for later in (False, True)
+    ]
+    found = pa.Table.from_batches(ngram_links._close(False)(iter(cells)))
+    keys = columns["key"].to_pylist()
+    assert {frozenset((row["a"], row["b"])) for row in found.to_pylist()} == {frozenset((keys[0], keys[4]))}
