@@ -3,6 +3,8 @@ built by the tests."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import tempfile
 import time
@@ -65,6 +67,42 @@ def test_a_delivery_reads_the_stored_legs_once(spark, monkeypatch):
     assert spark.read.parquet(sink.fact_path).count() == 6
 
 
+def _generated_code(df) -> set[str]:
+    """The classes that Spark generates for ``df``."""
+    spark, out = df.sparkSession, io.StringIO()
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        with contextlib.redirect_stdout(out):
+            df.select("*").explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    return {part.partition("\n== Subtree")[0] for part in out.getvalue().split("Generated code:")[1:]}
+
+
+def test_later_batches_run_code_compiled_before(spark, monkeypatch):
+    write, codes = deliveries._write_batch, []
+
+    def seen(df, path, batch_id, *args):
+        if path.endswith("/fact"):
+            codes.append(_generated_code(df))
+        write(df, path, batch_id, *args)
+
+    monkeypatch.setattr(deliveries, "_write_batch", seen)
+    sink = _sink(spark)
+    for batch_id in range(3):
+        sink(raw(spark, [{"flight_no": f"{batch_id:04d}"}]), batch_id)
+    formatting = [{code for code in batch if "TimestampFormatter" in code} for batch in codes]
+    assert formatting[2] and formatting[2] <= formatting[1]
+
+
+def test_a_replayed_batch_leaves_nothing_of_its_first_run(spark):
+    sink = _sink(spark)
+    sink(raw(spark, [{"flight_no": "0001"}, {"flight_no": "0002", "sched_dep": "null"}]), 0)
+    sink(raw(spark, [{"flight_no": "0001"}]), 0)
+    assert [r.flight_no for r in spark.read.parquet(sink.fact_path).collect()] == ["0001"]
+
+
 def test_stream_restart_resumes_without_repeats(spark):
     landing, checkpoint = folder(), folder()
     sink = _sink(spark)
